@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.config import load_table
 from rollcall.functions.text import add_constant, format_message, make_array
 from rollcall.operators import aggregate, basic
 
 
+# Executors run this module's Python helpers; pickling them by value means
+# the package need not be installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "roster")
 
@@ -180,7 +188,7 @@ def name_key_of(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(name_key_of, na_action="ignore")
 
