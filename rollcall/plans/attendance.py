@@ -605,3 +605,15 @@ ATTENDANCE_TEXT_BY_LOCATION_SQL = (
     "SELECT coalesce(lower(trim(location)), '__missing__') AS site, concat_ws(',', "
     + ", ".join(f"coalesce({c}, '')" for c in A.ATTENDANCE_COLUMNS) + ") AS line FROM attendance"
 )
+
+
+ATTENDANCE_QUARANTINE_SQL = (
+    f"WITH {normalized_cte()} SELECT {RAW_COLUMNS}, CASE WHEN employee IS NULL THEN 'bad_emp_id' "
+    "WHEN day IS NULL THEN 'bad_date' "
+    "WHEN status IS NULL OR status NOT IN ('present', 'absent', 'incomplete', 'leave', 'half-day') THEN 'bad_status' "
+    "WHEN NOT ((actual_intime IS NULL OR actual_intime = '' OR t_in IS NOT NULL) "
+    "AND (actual_outtime IS NULL OR actual_outtime = '' OR t_out IS NOT NULL) "
+    "AND (regular_intime IS NULL OR regular_intime = '' OR r_in IS NOT NULL) "
+    "AND (regular_outtime IS NULL OR regular_outtime = '' OR r_out IS NOT NULL)) THEN 'bad_time' "
+    "WHEN employee NOT IN (SELECT id FROM roster WHERE id IS NOT NULL) THEN 'unknown_employee' END AS reason FROM n"
+)

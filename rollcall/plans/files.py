@@ -211,3 +211,45 @@ def file_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("modified_at").alias("modified_at"))
     delay = F.timestamp_diff("MICROSECOND", F.col("data_day").cast("timestamp_ntz"), F.col("modified_at")) / 3.6e9
     return per_file.select("path", "data_day", delay.cast("double").alias("delay_hours"))
+
+
+_TEXT_SQL = "regexp_replace(line, '\\r$', '')"
+_OUTSIDE_QUOTES_SQL = "regexp_replace(regexp_replace(text, '\"[^\"]*\"', '', 'g'), '\"[^\"]*$', '')"
+_LINES_SQL = (
+    f"l AS (SELECT path, line_no, modified_at, line, {_TEXT_SQL} AS text FROM attendance_files), "
+    f"f AS (SELECT *, length({_OUTSIDE_QUOTES_SQL}) - length(replace({_OUTSIDE_QUOTES_SQL}, ',', '')) + 1 AS fields, "
+    "length(text) - length(replace(text, '\"', '')) AS quotes FROM l)"
+)
+_NAMES_SQL = "list_transform(string_split(header, ','), lambda x: lower(trim(x)))"
+
+CSV_HEADER_DRIFT_SQL = (
+    f"WITH h AS (SELECT path, {_TEXT_SQL} AS header FROM attendance_files WHERE line_no = 1) "
+    f"SELECT header, count(*) AS files, header = '{ATTENDANCE_HEADER}' AS exact, "
+    f"list_sort({_NAMES_SQL}) = {sorted(ATTENDANCE_FIELDS)!r} AS same_names, "
+    f"list_sort({_NAMES_SQL}) = {sorted(ATTENDANCE_FIELDS)!r} AND {_NAMES_SQL} = {list(ATTENDANCE_FIELDS)!r} "
+    "AS same_order FROM h GROUP BY header"
+)
+
+ATTENDANCE_FILE_PROFILE_SQL = (
+    f"WITH {_LINES_SQL} SELECT path, max(modified_at) AS modified_at, count(*) AS lines, "
+    "bool_and(ends_with(line, chr(13))) AS crlf, "
+    f"coalesce(bool_or(line_no = 1 AND text = '{ATTENDANCE_HEADER}'), false) AS header_ok, "
+    "count(*) FILTER (WHERE text = '') AS blank_lines, "
+    "count(*) FILTER (WHERE line_no > 1 AND text <> '') AS data_lines, "
+    "count(*) FILTER (WHERE line_no > 1 AND text <> '' AND fields < 8) AS short_rows, "
+    "count(*) FILTER (WHERE line_no > 1 AND text <> '' AND fields > 8) AS long_rows FROM f GROUP BY path"
+)
+
+MALFORMED_CSV_LINES_SQL = (
+    f"WITH {_LINES_SQL} SELECT path, line_no, CAST(fields AS INT) AS fields, "
+    "CASE WHEN quotes % 2 = 1 THEN 'unbalanced_quote' WHEN fields < 8 THEN 'too_few_fields' "
+    "WHEN fields > 8 THEN 'too_many_fields' END AS reason FROM f "
+    "WHERE line_no > 1 AND text <> '' AND (quotes % 2 = 1 OR fields <> 8)"
+)
+
+RESENT_FILE_DETECTION_SQL = """
+WITH c AS (SELECT path, max(modified_at) AS m, count(*) AS lines,
+                  string_agg(line, chr(10) ORDER BY line_no) AS content FROM attendance_files GROUP BY path),
+r AS (SELECT path, lines, first_value(path) OVER (PARTITION BY content ORDER BY m, path) AS original_path FROM c)
+SELECT path, original_path, lines FROM r WHERE path <> original_path
+"""

@@ -102,7 +102,7 @@ def make_array_of_id_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster(spark, tables_dir).select("id", make_array("id", "age").alias("numbers"))
 
 
-MAKE_ARRAY_SQL = "SELECT id, list_value(id, age) AS numbers FROM roster"
+MAKE_ARRAY_OF_ID_AND_AGE_SQL = "SELECT id, list_value(id, age) AS numbers FROM roster"
 
 
 def select_name_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
