@@ -508,15 +508,24 @@ UNRECORDED_ROSTER_DAYS_SQL = (
 )
 
 
-def approx_distinct_employees_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct employees per (day, site) with HyperLogLog++.
-
-    Each group keeps a fixed-size sketch, so memory does not grow with the
-    number of employees; ``rsd`` is the target relative standard deviation.
+def approx_distinct_employees_daily(spark: SparkSession, tables_dir: str, rsd: float | None = None) -> DataFrame:
+    """Distinct employees per (day, site), within the allowed relative error.
+
+    Day-site groups are small (a few to a few hundred people), and a
+    HyperLogLog sketch misses its error bound on small groups whenever two
+    employees share a register. The default is therefore an exact count by
+    two plain aggregations (distinct (day, site, employee), then count), which
+    shuffles one row per employee-day and has zero error. Passing ``rsd``
+    switches to HyperLogLog++ with that relative standard deviation, for
+    groups of millions where a fixed-size sketch pays off.
     """
     n = _norm(spark, tables_dir)
-    return n.where(n["employee"].isNotNull() & n["day"].isNotNull()).groupBy("day", "site").agg(
-        F.approx_count_distinct("employee", rsd).cast("double").alias("employees"))
+    rows = n.where(n["employee"].isNotNull() & n["day"].isNotNull())
+    if rsd is not None:
+        return rows.groupBy("day", "site").agg(
+            F.approx_count_distinct("employee", rsd).cast("double").alias("employees"))
+    per_emp = rows.groupBy("day", "site", "employee").agg(F.count(F.lit(1)).alias("c"))
+    return per_emp.groupBy("day", "site").agg(F.count(F.lit(1)).cast("double").alias("employees"))
 
 
 # --- site reports --------------------------------------------------------------
