@@ -190,8 +190,13 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     candidates = files.join(originals, fp).where(F.col("path") != F.col("original_path")) \
         .select("path", "original_path", "lines")
-    cand_lines = lines.select("path", "line_no", "line").join(candidates.select("path", "original_path"), "path")
-    orig_lines = lines.select(F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig"))
+    # Only the lines of candidates and of their originals take part in the
+    # verification; both are selected with size-checked joins on the path.
+    body = lines.select("path", "line_no", "line")
+    cand_lines = join_dimension(body, candidates.select("path", "original_path"), "path", "path", "inner")
+    originals_only = candidates.select(F.col("original_path").alias("_orig_path")).distinct()
+    orig_lines = join_dimension(body, originals_only, "path", "_orig_path", "left_semi").select(
+        F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig"))
     matched = cand_lines.join(orig_lines, ["original_path", "line_no"]).where(F.col("line") == F.col("_orig")) \
         .groupBy("path").agg(F.count(F.lit(1)).alias("_matched"))
     return candidates.join(matched, "path").where(F.col("_matched") == F.col("lines")) \
