@@ -17,6 +17,7 @@ from rollcall.functions.csvline import ATTENDANCE_FIELDS
 from rollcall.functions.text import delimited_line
 from rollcall.plans.files import CURATED_KEYS, CURATED_ORDER, curated_updates
 from rollcall.sources.csv import lines_of_files, parse_declared
+from rollcall.operators.latest import latest_per_key
 from rollcall.sources.curated import upsert_latest
 
 FIELDS = list(ATTENDANCE_FIELDS)
@@ -72,16 +73,18 @@ def daily_counts_by_lateness(lines: DataFrame) -> DataFrame:
 def publish_daily_counts(lines: DataFrame, table_path: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep running (day, site) counts in the streaming state and publish every
-    changed group into a table keyed by (day, site): each batch's updates
-    replace the stored rows of the same keys, so a replayed batch changes
-    nothing."""
+    changed group.
+
+    Each batch writes its changed groups into its own ``batch_id`` partition
+    (replacing that partition on a replay), and readers take the newest batch's
+    row per key, so publishing never rereads or rewrites earlier output.
+    """
     counts = daily_counts_by_lateness(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                   .withColumn("month", A.month_text(F.col("day"))))
-        upsert_latest(spark, table_path, updates, ("day", "site"), ("batch_id",), "month")
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(table_path))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -89,7 +92,9 @@ def publish_daily_counts(lines: DataFrame, table_path: str, checkpoint_dir: str,
 
 
 def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("day", "site", "on_time", "late")
+    """The current counts: per (day, site), the row of the newest batch."""
+    published = spark.read.parquet(table_path)
+    return latest_per_key(published, ("day", "site"), ("batch_id",)).select("day", "site", "on_time", "late")
 
 
 def merge_stream(lines: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
