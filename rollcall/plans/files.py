@@ -258,3 +258,17 @@ WITH c AS (SELECT path, max(modified_at) AS m, count(*) AS lines,
 r AS (SELECT path, lines, first_value(path) OVER (PARTITION BY content ORDER BY m, path) AS original_path FROM c)
 SELECT path, original_path, lines FROM r WHERE path <> original_path
 """
+
+
+def csv_folder_to_text(spark: SparkSession, src: str, dest: str, null_value: str | None = None) -> None:
+    """Export a folder of attendance CSV files (header line, declared all-text
+    schema bound by position) as comma-joined text lines into ``dest``.
+
+    Without ``null_value`` a NULL field fails the job; an existing ``dest`` is
+    an error. The plan is a scan, a projection and a write: no shuffle and no
+    Python.
+    """
+    from rollcall.sources.csv import read_csv_declared as scan_declared
+
+    rows = scan_declared(spark, src)
+    write_text(rows.select(delimited_line(FIELDS, ",", null_value).alias("line")), dest)

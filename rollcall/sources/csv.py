@@ -39,7 +39,9 @@ def read_landed_files(spark: SparkSession, folder: str, root: str | None = None)
     lines; ``modified_at`` is the file's modification time. ``root``, when
     given, is removed from the front of each file path.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    # format("text").load(): DataFrameReader.text() would reset wholetext to false.
+    files = (spark.read.format("text").option("wholetext", "true")
+             .option("recursiveFileLookup", "true").load(folder))
     return lines_of_files(files, root)
 
 

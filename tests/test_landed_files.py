@@ -120,3 +120,13 @@ def test_malformed_lines_keep_well_formed_rows(spark, sf0001):
     total = sum(1 for _ in _declared_rows(sf0001))
     assert clean.count() + rejected.count() == total
     assert clean.where("fields <> 8").count() == 0
+
+
+def test_read_landed_files_numbers_lines_per_file(spark, tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "one.csv").write_bytes(b"h\r\nx\r\n\r\ny")
+    (tmp_path / "two.csv").write_bytes(b"h\nz\n")
+    from rollcall.sources.csv import read_landed_files
+    got = sorted((r.path, r.line_no, r.line) for r in read_landed_files(spark, str(tmp_path), str(tmp_path)).collect())
+    assert got == [("/d/one.csv", 1, "h\r"), ("/d/one.csv", 2, "x\r"), ("/d/one.csv", 3, "\r"), ("/d/one.csv", 4, "y"),
+                   ("/two.csv", 1, "h"), ("/two.csv", 2, "z")]

@@ -1,0 +1,54 @@
+"""The folder- and URL-based pipelines, on files the tests write themselves."""
+
+from __future__ import annotations
+
+import pytest
+
+from rollcall.config import fresh_dir, local_path
+from rollcall.plans import files, people
+from rollcall.sources import jdbc
+from tests.xlsx import workbook
+
+HEADER = "emp_id,att_date,actual_intime,actual_outtime,regular_intime,regular_outtime,location,attendance"
+
+
+def test_csv_folder_to_text(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    # Made-up attendance rows: a NULL out-time, a quoted location with a comma,
+    # a short row and a CRLF file.
+    (src / "a.csv").write_text(HEADER + "\n0000000007,2025-01-02,09:00:00,,09:00:00,17:00:00,\"Dock, Gate 2\",incomplete\n")
+    (src / "b.csv").write_bytes((HEADER + "\r\n0000000008,2025-01-02,09:01:00\r\n").encode())
+    dest = fresh_dir(spark, "text")
+    files.csv_folder_to_text(spark, str(src), dest, null_value="")
+    lines = sorted(r.value for r in spark.read.text(dest).collect())
+    assert lines == ["0000000007,2025-01-02,09:00:00,,09:00:00,17:00:00,Dock, Gate 2,incomplete",
+                     "0000000008,2025-01-02,09:01:00,,,,,"]
+    with pytest.raises(Exception):
+        files.csv_folder_to_text(spark, str(src), dest, null_value="")
+    with pytest.raises(Exception):
+        files.csv_folder_to_text(spark, str(src), fresh_dir(spark, "strict"))
+
+
+def test_rows_and_urls_and_workbooks_into_one_table(spark, tmp_path):
+    url = jdbc.embedded_derby_url(local_path(fresh_dir(spark, "db")))
+    people.rows_to_jdbc(spark, [("a", 30), ("b", 25)], "name string, age long", url, "people_load")
+
+    (tmp_path / "x").mkdir()
+    (tmp_path / "x" / "data1.csv").write_bytes(b"Name,Age\r\nc,24\r\nd,042\r\n")
+    urls = spark.createDataFrame([(f"file://{tmp_path}/x/data1.csv",), (f"file://{tmp_path}/nope.csv",)], "url string")
+    failed = people.csv_urls_to_jdbc(spark, urls, fresh_dir(spark, "staging"), url, "people_load")
+    assert [r.url for r in failed.collect()] == [f"file://{tmp_path}/nope.csv"]
+
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "ok.xlsx").write_bytes(workbook([["Name", "Age"], ["e", 51]]))
+    (books / "team.xlsx").write_bytes(workbook([["Name", "Age", "Team"], ["f", 52, "ops"]]))
+    rejected = people.excel_to_jdbc(spark, str(books), url, "people_text")
+    assert [r.path.endswith("team.xlsx") for r in rejected.collect()] == [True]
+
+    loaded = jdbc.read_jdbc(spark, url, "people_load", pushDownPredicate="false")
+    assert sorted(tuple(r) for r in loaded.select("name", "age").collect()) == [
+        ("a", 30), ("b", 25), ("c", 24), ("d", 42)]
+    text = jdbc.read_jdbc(spark, url, "people_text", pushDownPredicate="false")
+    assert [tuple(r) for r in text.select("name", "age").collect()] == [("e", "51")]
