@@ -8,13 +8,14 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.config import load_table
 from rollcall.functions.text import add_constant, format_message, make_array
 from rollcall.operators import aggregate, basic
+from rollcall.operators.positions import ordinal_positions
 
 
 # Executors run this module's Python helpers; pickling them by value means
@@ -150,8 +151,8 @@ def people_report_r(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The R report: selection, people over 30, complete-case counts per age with
     their position in age order, and total age per name.
 
-    The age counts are an aggregate (one row per distinct age, a small set), so
-    the global window that numbers them runs over that aggregate only.
+    Positions in age order are assigned by range partitioning the per-age
+    counts (see ``ordinal_positions``), never by a single-task window.
     """
     people = roster(spark, tables_dir)
     nl, ns, ni = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("int")
@@ -162,9 +163,9 @@ def people_report_r(spark: SparkSession, tables_dir: str) -> DataFrame:
     filtered = people.where(F.col("age") > 30).select(
         F.lit("filtered").alias("section"), "id", "name", "age", nl.alias("count"), ni.alias("pos"),
         nl.alias("total"))
-    age_counts = counts.select(
+    age_counts = ordinal_positions(counts, "age").select(
         F.lit("age_counts").alias("section"), nl.alias("id"), ns.alias("name"), "age", "count",
-        F.row_number().over(Window.orderBy("age")).cast("int").alias("pos"), nl.alias("total"))
+        "pos", nl.alias("total"))
     totals = aggregate.category_totals(people, "name", "age").select(
         F.lit("name_totals").alias("section"), nl.alias("id"), "name", nl.alias("age"), nl.alias("count"),
         ni.alias("pos"), "total")

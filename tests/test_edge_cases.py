@@ -143,3 +143,10 @@ def test_text_sinks_refuse_existing_folders(spark):
         [("s/1", "l1"), (long_site, "l2"), (long_site, "l3")])
     with pytest.raises(Exception):
         write_text_by(df, "site", "line", by)
+
+
+def test_ordinal_positions_span_partitions(spark):
+    from rollcall.operators.positions import ordinal_positions
+    df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
+    got = ordinal_positions(df, "k", partitions=7).collect()
+    assert sorted((r.k, r.pos) for r in got) == [(k, k + 1) for k in range(1000)]
