@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 16
+# Session settings that override the defaults, e.g. --conf rollcall.join.broadcastLimitBytes=0
+BROADCAST_LIMIT_KEY = "rollcall.join.broadcastLimitBytes"
+SALT_BUCKETS_KEY = "rollcall.join.saltBuckets"
 _FIXED_WIDTH = {
     T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
     T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
@@ -47,16 +50,23 @@ def join_dimension(
     fact_key: str,
     dim_key: str,
     how: str = "left",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    broadcast_limit: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a dimension whose ``dim_key`` is unique.
 
     The result has the fact's columns plus the dimension's non-key columns.
     ``how`` is one of ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Limits default to the session settings ``rollcall.join.broadcastLimitBytes``
+    and ``rollcall.join.saltBuckets``, else 64 MiB and 16 buckets.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    conf = fact.sparkSession.conf
+    if broadcast_limit is None:
+        broadcast_limit = int(conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+    if salt_buckets is None:
+        salt_buckets = int(conf.get(SALT_BUCKETS_KEY, str(DEFAULT_SALT_BUCKETS)))
     if measured_bytes(dim) <= broadcast_limit:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how).drop(dim[dim_key])
     salt = "_salt"

@@ -27,3 +27,26 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 def test_every_reference_sql_has_a_job():
     assert len(list(_pairs())) >= 45
+
+
+@pytest.mark.parametrize("job, sql", [
+    pytest.param(attendance.attendance_with_roster, attendance.ATTENDANCE_WITH_ROSTER_SQL, id="with_roster"),
+    pytest.param(attendance.attendance_by_age_band, attendance.ATTENDANCE_BY_AGE_BAND_SQL, id="age_band"),
+    pytest.param(attendance.attendance_quarantine, attendance.ATTENDANCE_QUARANTINE_SQL, id="quarantine"),
+    pytest.param(files.read_csv_by_header, None, id="by_header"),
+])
+def test_salted_joins_give_the_same_rows(spark, sf001, job, sql):
+    """With broadcasting switched off, roster lookups take the salted shuffle path."""
+    baseline = rows_of(job(spark, sf001))
+    spark.conf.set("rollcall.join.broadcastLimitBytes", "0")
+    spark.conf.set("rollcall.join.saltBuckets", "5")
+    try:
+        df = job(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "_salt" in plan
+        assert rows_of(df) == baseline
+        if sql is not None:
+            assert rows_of(df) == duckdb_rows(sf001, sql)[1]
+    finally:
+        spark.conf.unset("rollcall.join.broadcastLimitBytes")
+        spark.conf.unset("rollcall.join.saltBuckets")
