@@ -1,4 +1,7 @@
-"""Small hand-built inputs, including odd rows, for the building blocks."""
+"""Small hand-built inputs, including odd rows, for the building blocks.
+
+All names, ids and times here are made up for the tests.
+"""
 
 from __future__ import annotations
 

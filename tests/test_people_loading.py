@@ -1,4 +1,7 @@
-"""Workbooks, remote CSV staging and database loads, end to end."""
+"""Workbooks, remote CSV staging and database loads, end to end.
+
+The people, workbooks and CSV bodies built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ import pytest
 
 from rollcall.config import fresh_dir, local_path
 from rollcall.plans import people
+from rollcall.sources.rows import from_rows
 from rollcall.sources import excel, jdbc, remote
 from tests import brute
 from tests.xlsx import workbook
@@ -92,7 +96,7 @@ def test_read_csv_urls_matches_bodies(spark, sf001):
 
 def test_jdbc_append_is_at_least_once_and_matches_by_name(spark):
     url = jdbc.embedded_derby_url(local_path(fresh_dir(spark, "db")))
-    rows = jdbc.from_rows(spark, [("a", 30), ("b", 25)], "name string, age long")
+    rows = from_rows(spark, [("a", 30), ("b", 25)], "name string, age long")
     jdbc.append_jdbc(rows, url, "people_load")
     jdbc.append_jdbc(rows.select("age", "name"), url, "people_load")
     back = jdbc.read_jdbc(spark, url, "people_load", pushDownPredicate="false")
@@ -103,8 +107,8 @@ def test_jdbc_append_is_at_least_once_and_matches_by_name(spark):
 
 def test_from_rows_needs_types_for_empty_input(spark):
     with pytest.raises(Exception):
-        jdbc.from_rows(spark, [], ["name", "age"])
-    assert jdbc.from_rows(spark, [], "name string, age long").count() == 0
+        from_rows(spark, [], ["name", "age"])
+    assert from_rows(spark, [], "name string, age long").count() == 0
 
 
 def test_rows_to_database_round_trip(spark, sf0001):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollcall.config import fresh_dir, local_path
+from rollcall.sources.rows import from_rows
 from rollcall.sources import excel, jdbc
 from rollcall.sources.csv import parse_declared, read_csv_declared
 from tests.xlsx import workbook
@@ -65,6 +66,6 @@ def test_workbook_rows_decode_back(spark, rows, shared):
                 min_size=1, max_size=15))
 def test_jdbc_append_reads_back(spark, rows):
     url = jdbc.embedded_derby_url(local_path(fresh_dir(spark, "db")))
-    jdbc.append_jdbc(jdbc.from_rows(spark, rows, "name string, age long"), url, "people_load")
+    jdbc.append_jdbc(from_rows(spark, rows, "name string, age long"), url, "people_load")
     back = jdbc.read_jdbc(spark, url, "people_load", pushDownPredicate="false").select("name", "age").collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
