@@ -5,7 +5,6 @@ The people, workbooks and CSV bodies built here are made up for the tests.
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
