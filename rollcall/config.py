@@ -36,7 +36,6 @@ def shared_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at storage all executors share"
             )
         root = tempfile.mkdtemp(prefix="rollcall-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
