@@ -40,12 +40,24 @@ def _distinct_where(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
     return A.normalized(n.where(keep(n)).select(*RAW).distinct())
 
 
+def _stored(n, *cols) -> Column:
+    """Raw columns that must be non-NULL for a derived value to exist.
+
+    Stated as plain IsNotNull conjuncts so Parquet can use them (row-group null
+    counts) before any normalisation runs.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & n[c].isNotNull()
+    return cond
+
+
 def _late(n) -> Column:
     return A.wrapped_difference(n["t_in"], n["r_in"])
 
 
 def _has_late(n) -> Column:
-    return (n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
+    return (_stored(n, "emp_id", "att_date", "actual_intime", "regular_intime") & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
             & n["r_in"].isNotNull() & (_late(n) > 0))
 
 
@@ -54,7 +66,7 @@ def _worked(n) -> Column:
 
 
 def _usable_shift(n) -> Column:
-    return (n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
+    return (_stored(n, "emp_id", "att_date", "actual_intime", "actual_outtime") & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
             & n["t_out"].isNotNull())
 
 
@@ -96,7 +108,8 @@ ATTENDANCE_LINES_SQL = (
 
 def daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _norm(spark, tables_dir)
-    return n.where(n["day"].isNotNull()).groupBy("day", "site", "status").agg(F.count(F.lit(1)).alias("n"))
+    return n.where(_stored(n, "att_date") & n["day"].isNotNull()).groupBy("day", "site", "status").agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 DAILY_STATUS_COUNTS_SQL = (
@@ -141,8 +154,8 @@ def top_late_employees(spark: SparkSession, tables_dir: str, top: int = 10) -> D
     ranks only sees those ``top`` rows.
     """
     def keep(n):
-        return (n["employee"].isNotNull() & n["t_in"].isNotNull() & n["r_in"].isNotNull()
-                & (_late(n) > 0))
+        return (_stored(n, "emp_id", "actual_intime", "regular_intime") & n["employee"].isNotNull()
+                & n["t_in"].isNotNull() & n["r_in"].isNotNull() & (_late(n) > 0))
     d = _distinct_where(spark, tables_dir, keep)
     totals = d.groupBy("employee").agg(F.sum(_late(d)).cast("bigint").alias("late_seconds"))
     best = totals.orderBy(F.desc("late_seconds"), F.asc("employee")).limit(top)
@@ -166,7 +179,8 @@ def early_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
         return A.wrapped_difference(n["r_out"], n["t_out"])
 
     def keep(n):
-        return (n["employee"].isNotNull() & n["day"].isNotNull() & n["t_out"].isNotNull()
+        return (_stored(n, "emp_id", "att_date", "actual_outtime", "regular_outtime")
+                & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_out"].isNotNull()
                 & n["r_out"].isNotNull() & ~F.coalesce(n["status"] == "half-day", F.lit(False))
                 & (early(n) > 0))
     d = _distinct_where(spark, tables_dir, keep)
@@ -184,7 +198,7 @@ EARLY_DEPARTURES_SQL = (
 def missing_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records with a usable punch-in and no usable punch-out."""
     n = _norm(spark, tables_dir)
-    return n.where(n["t_in"].isNotNull() & n["t_out"].isNull()).select(*RAW).distinct()
+    return n.where(_stored(n, "actual_intime") & n["t_in"].isNotNull() & n["t_out"].isNull()).select(*RAW).distinct()
 
 
 MISSING_PUNCHES_SQL = (
@@ -224,8 +238,8 @@ MONTHLY_HOURS_BY_EMPLOYEE_SQL = (
 
 def overtime_by_location_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     def keep(n):
-        return (n["day"].isNotNull() & n["t_in"].isNotNull() & n["t_out"].isNotNull()
-                & n["r_in"].isNotNull() & n["r_out"].isNotNull())
+        return (_stored(n, "att_date", *A.TIME_COLUMNS) & n["day"].isNotNull() & n["t_in"].isNotNull()
+                & n["t_out"].isNotNull() & n["r_in"].isNotNull() & n["r_out"].isNotNull())
     d = _distinct_where(spark, tables_dir, keep)
     overtime = F.greatest(F.lit(0), _worked(d) - A.elapsed_seconds(d["r_in"], d["r_out"]))
     return d.groupBy("site", A.week_start(F.col("day")).alias("week_start")).agg(
@@ -242,8 +256,8 @@ OVERTIME_BY_LOCATION_WEEK_SQL = (
 
 def shift_compliance_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     def keep(n):
-        return (n["t_in"].isNotNull() & n["t_out"].isNotNull() & n["r_in"].isNotNull()
-                & n["r_out"].isNotNull())
+        return (_stored(n, *A.TIME_COLUMNS) & n["t_in"].isNotNull() & n["t_out"].isNotNull()
+                & n["r_in"].isNotNull() & n["r_out"].isNotNull())
     d = _distinct_where(spark, tables_dir, keep)
     complies = ((A.wrapped_difference(d["t_in"], d["r_in"]) <= 0)
                 & (A.wrapped_difference(d["t_out"], d["r_out"]) >= 0))
@@ -383,7 +397,8 @@ FROM s GROUP BY 1
 
 def attendance_with_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record with an employee and a day, with the roster name and age."""
-    d = _distinct_where(spark, tables_dir, lambda n: n["employee"].isNotNull() & n["day"].isNotNull())
+    d = _distinct_where(spark, tables_dir,
+                        lambda n: _stored(n, "emp_id", "att_date") & n["employee"].isNotNull() & n["day"].isNotNull())
     people = load_table(spark, tables_dir, "roster").select("id", "name", "age")
     facts = d.select("employee", "day", "site", "status")
     return join_dimension(facts, people, "employee", "id", "left").select(

@@ -156,8 +156,7 @@ def people_report_r(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     people = roster(spark, tables_dir)
     nl, ns, ni = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("int")
-    counts = aggregate.count_complete_by(people, "age", "id")
-    counts = basic.rename_column(counts, 2, "count")
+    counts = aggregate.count_by(people.dropna(subset=["age", "id"]), "age")
     selected = people.select(F.lit("selected").alias("section"), nl.alias("id"), "name", "age",
                              nl.alias("count"), ni.alias("pos"), nl.alias("total"))
     filtered = people.where(F.col("age") > 30).select(
