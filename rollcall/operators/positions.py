@@ -10,14 +10,19 @@ def ordinal_positions(df: DataFrame, order_col: str, alias: str = "pos", partiti
     """Add the 1-based position of each row in ascending ``order_col`` order.
 
     ``order_col`` must be unique and non-NULL. Rows are range-partitioned on it
-    (partition i holds smaller values than partition i+1), numbered within
-    their partition, and shifted by the row counts of all earlier partitions.
+    (partition i holds smaller values than partition i+1) and sorted within
+    each partition, numbered in place, and shifted by the row counts of all
+    earlier partitions.
     Only that per-partition count table, one row per partition, is ever
     gathered in one place, and it is broadcast.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+    # The generated id holds the partition index in its upper bits and the
+    # row's index within the (sorted) partition in its lower 33 bits.
+    rid = F.monotonically_increasing_id()
+    local = ranged.select(*df.columns, F.shiftright(rid, 33).alias("_part"),
+                          (rid.bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
