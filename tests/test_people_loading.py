@@ -134,3 +134,63 @@ def test_unified_load_has_all_sources(spark, sf0001):
     counts = {r.source: r["count"] for r in loaded.groupBy("source").count().collect()}
     assert counts["rows"] == len(brute.table(sf0001, "roster"))
     assert set(counts) == {"rows", "workbook", "remote"}
+
+
+def _dom_rows(content: bytes):
+    """Independent DOM-based restatement of the first-sheet reading rules."""
+    import io
+    import posixpath
+    import zipfile
+    from xml.dom import minidom
+
+    z = zipfile.ZipFile(io.BytesIO(content))
+    wb = minidom.parseString(z.read("xl/workbook.xml"))
+    rid = wb.getElementsByTagName("sheet")[0].getAttribute("r:id")
+    rels = minidom.parseString(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.getAttribute("Target") for r in rels.getElementsByTagName("Relationship")
+                  if r.getAttribute("Id") == rid)
+    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        sst = minidom.parseString(z.read("xl/sharedStrings.xml"))
+        for si in sst.getElementsByTagName("si"):
+            shared.append("".join(t.firstChild.data if t.firstChild else "" for t in si.getElementsByTagName("t")))
+    sheet = minidom.parseString(z.read(part))
+    rows = {}
+    for row in sheet.getElementsByTagName("row"):
+        cells = {}
+        for c in row.getElementsByTagName("c"):
+            letters = "".join(ch for ch in c.getAttribute("r") if ch.isalpha())
+            col = 0
+            for ch in letters:
+                col = col * 26 + ord(ch) - 64
+            kind = c.getAttribute("t")
+            if kind == "inlineStr":
+                value = "".join(t.firstChild.data if t.firstChild else "" for t in c.getElementsByTagName("t"))
+            else:
+                v = c.getElementsByTagName("v")
+                if not v or v[0].firstChild is None:
+                    continue
+                value = shared[int(v[0].firstChild.data)] if kind == "s" else v[0].firstChild.data
+            cells[col] = value
+        if cells:
+            rows[int(row.getAttribute("r"))] = cells
+    return rows
+
+
+def test_read_excel_matches_dom_reading(spark, sf001):
+    sf = sf001.replace("sf0.01", "sf0.1")
+    expected = []
+    for book in brute.table(sf, "workbooks"):
+        rows = _dom_rows(book["content"])
+        header = rows.get(1, {})
+        pos = {}
+        for col, text in header.items():
+            if text.strip().lower() in ("name", "age", "team"):
+                pos[text.strip().lower()] = col
+        for r, cells in rows.items():
+            if r > 1:
+                expected.append((book["path"], r) + tuple(
+                    cells.get(pos[c]) if c in pos else None for c in ("name", "age", "team")))
+    got = [tuple(r) for r in people.read_excel(spark, sf).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
