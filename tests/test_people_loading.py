@@ -194,3 +194,18 @@ def test_read_excel_matches_dom_reading(spark, sf001):
                     cells.get(pos[c]) if c in pos else None for c in ("name", "age", "team")))
     got = [tuple(r) for r in people.read_excel(spark, sf).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_folder_and_url_conveniences(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "a.xlsx").write_bytes(workbook([["Name", "Age"], ["Ann", 31]]))
+    got = [tuple(r)[1:] for r in excel.read_excel_folder(spark, str(books)).collect()]
+    assert got == [(2, "Ann", "31", None)]
+    (tmp_path / "p.csv").write_text("Name,Age\nBo,40\n")
+    urls = spark.createDataFrame([(f"file://{tmp_path}/p.csv",), (f"file://{tmp_path}/none.csv",)], "url string")
+    rows, failed = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"))
+    assert [(r.Name, r.Age) for r in rows.collect()] == [("Bo", 40)]
+    assert failed.count() == 1
+    typed, _ = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"), "name string, age string")
+    assert [(r.name, r.age) for r in typed.collect()] == [("Bo", "40")]
