@@ -24,6 +24,7 @@ from rollcall.functions.csvline import (
 )
 from rollcall.functions.text import delimited_line
 from rollcall.operators.join import join_dimension
+from rollcall.operators.latest import latest_per_key
 from rollcall.sources.csv import data_lines, parse_declared
 from rollcall.sources.csv import read_csv_declared as scan_declared
 from rollcall.sources.curated import upsert_latest
@@ -271,3 +272,24 @@ def csv_folder_to_text(spark: SparkSession, src: str, dest: str, null_value: str
     """
     rows = scan_declared(spark, src)
     write_text(rows.select(delimited_line(FIELDS, ",", null_value).alias("line")), dest)
+
+
+def file_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: its data lines, the rows that carry an employee and a
+    day, and how many of those are the current version in the curated table
+    (the rest were superseded by later-landed versions).
+
+    The winners come from the same order-free latest-per-key merge as the
+    curated table, so the counts reconcile with it exactly.
+    """
+    lines = landed_lines(spark, tables_dir)
+    data = data_lines(lines).groupBy("path").agg(F.count(F.lit(1)).alias("data_lines"))
+    updates = curated_updates(lines)
+    keyed = updates.groupBy("path").agg(F.count(F.lit(1)).alias("keyed_rows"))
+    winners = latest_per_key(updates.select(*CURATED_KEYS, *CURATED_ORDER), CURATED_KEYS, CURATED_ORDER)
+    current = winners.groupBy("path").agg(F.count(F.lit(1)).alias("current_rows"))
+    out = data.join(keyed, "path", "left").join(current, "path", "left")
+    keyed_rows = F.coalesce(F.col("keyed_rows"), F.lit(0))
+    current_rows = F.coalesce(F.col("current_rows"), F.lit(0))
+    return out.select("path", "data_lines", keyed_rows.alias("keyed_rows"), current_rows.alias("current_rows"),
+                      (keyed_rows - current_rows).alias("superseded_rows"))

@@ -130,3 +130,23 @@ def test_read_landed_files_numbers_lines_per_file(spark, tmp_path):
     got = sorted((r.path, r.line_no, r.line) for r in read_landed_files(spark, str(tmp_path), str(tmp_path)).collect())
     assert got == [("/d/one.csv", 1, "h\r"), ("/d/one.csv", 2, "x\r"), ("/d/one.csv", 3, "\r"), ("/d/one.csv", 4, "y"),
                    ("/two.csv", 1, "h"), ("/two.csv", 2, "z")]
+
+
+def test_file_load_reconciliation(spark, sf001):
+    data, keyed, best = {}, {}, {}
+    for path, line_no, modified_at, f in _declared_rows(sf001):
+        data[path] = data.get(path, 0) + 1
+        emp, d = brute.employee(f[0]), brute.day(f[1])
+        if emp is None or d is None:
+            continue
+        keyed[path] = keyed.get(path, 0) + 1
+        order = (modified_at, path, line_no)
+        if (emp, d) not in best or order > best[(emp, d)]:
+            best[(emp, d)] = order
+    current = {}
+    for _, path, _ in best.values():
+        current[path] = current.get(path, 0) + 1
+    expected = {p: (n, keyed.get(p, 0), current.get(p, 0), keyed.get(p, 0) - current.get(p, 0))
+                for p, n in data.items()}
+    got = {r.path: tuple(r)[1:] for r in files.file_load_reconciliation(spark, sf001).collect()}
+    assert got == expected
