@@ -1,10 +1,11 @@
 """Joining a large fact table to a dimension, robust to a hot key.
 
 Attendance rows are heavily skewed: one shared badge carries a tenth of them.
-A dimension is broadcast only after its size has been measured; above the
-limit the join is a shuffle join whose dimension side is replicated across a
-fixed number of salt buckets, so the hot key's rows spread over that many
-tasks instead of one.
+A dimension is broadcast only after its size has been measured. Above the
+limit the join is a shuffle join that splits hot keys: keys with more fact
+rows than a threshold are found with one aggregate over the fact's key
+column, their fact rows are spread over salt buckets, and only their
+dimension rows are replicated once per bucket; every other key joins as is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ DEFAULT_SALT_BUCKETS = 16
 # Session settings that override the defaults, e.g. --conf rollcall.join.broadcastLimitBytes=0
 BROADCAST_LIMIT_KEY = "rollcall.join.broadcastLimitBytes"
 SALT_BUCKETS_KEY = "rollcall.join.saltBuckets"
+HOT_KEY_ROWS_KEY = "rollcall.join.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 _FIXED_WIDTH = {
     T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
     T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
@@ -57,8 +60,9 @@ def join_dimension(
 
     The result has the fact's columns plus the dimension's non-key columns.
     ``how`` is one of ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-    Limits default to the session settings ``rollcall.join.broadcastLimitBytes``
-    and ``rollcall.join.saltBuckets``, else 64 MiB and 16 buckets.
+    Limits default to the session settings ``rollcall.join.broadcastLimitBytes``,
+    ``rollcall.join.saltBuckets`` and ``rollcall.join.hotKeyRows``, else 64 MiB,
+    16 buckets and one million rows.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -69,10 +73,26 @@ def join_dimension(
         salt_buckets = int(conf.get(SALT_BUCKETS_KEY, str(DEFAULT_SALT_BUCKETS)))
     if measured_bytes(dim) <= broadcast_limit:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how).drop(dim[dim_key])
-    salt = "_salt"
+    hot_rows = int(conf.get(HOT_KEY_ROWS_KEY, str(DEFAULT_HOT_KEY_ROWS)))
+    return _split_hot_keys_join(fact, dim, fact_key, dim_key, how, salt_buckets, hot_rows)
+
+
+def _split_hot_keys_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str,
+                         salt_buckets: int, hot_rows: int) -> DataFrame:
+    salt, hot_key, is_hot = "_salt", "_hot_key", "_hot"
+    # At most (fact rows / hot_rows) keys can be hot, so this list is small.
+    hot = (fact.where(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias(hot_key))
+           .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+           .select(hot_key, F.lit(True).alias(is_hot)))
+    hot = F.broadcast(hot)
     fact_cols = [F.col(c) for c in fact.columns]
-    salted_fact = fact.withColumn(salt, F.pmod(F.xxhash64(*fact_cols), F.lit(salt_buckets)))
-    salted_dim = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<long>")))
+    tagged_fact = fact.join(hot, fact[fact_key] == hot[hot_key], "left").drop(hot_key)
+    salted_fact = tagged_fact.withColumn(
+        salt, F.when(F.col(is_hot), F.pmod(F.xxhash64(*fact_cols), F.lit(salt_buckets))).otherwise(F.lit(0))
+    ).drop(is_hot)
+    tagged_dim = dim.join(hot, dim[dim_key] == hot[hot_key], "left").drop(hot_key)
+    buckets = F.when(F.col(is_hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = tagged_dim.withColumn(salt, F.explode(buckets.cast("array<long>"))).drop(is_hot)
     cond = (salted_fact[fact_key] == salted_dim[dim_key]) & (salted_fact[salt] == salted_dim[salt])
     joined = salted_fact.join(salted_dim, cond, how)
     if how in ("left_semi", "left_anti"):

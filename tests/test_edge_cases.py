@@ -125,8 +125,12 @@ def test_latest_per_key_is_order_free(spark):
 def test_join_dimension_broadcast_and_salted_agree(spark, limit):
     facts = spark.createDataFrame([(1,)] * 50 + [(2,), (3,), (None,)], "e long")
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "id long, name string")
-    joined = join_dimension(facts, dim, "e", "id", "left", broadcast_limit=limit, salt_buckets=4)
-    got = sorted(((r.e, r.name) for r in joined.collect()), key=repr)
+    spark.conf.set("rollcall.join.hotKeyRows", "10")
+    try:
+        joined = join_dimension(facts, dim, "e", "id", "left", broadcast_limit=limit, salt_buckets=4)
+        got = sorted(((r.e, r.name) for r in joined.collect()), key=repr)
+    finally:
+        spark.conf.unset("rollcall.join.hotKeyRows")
     assert got == sorted([(1, "one")] * 50 + [(2, "two"), (3, None), (None, None)], key=repr)
     anti = join_dimension(facts, dim, "e", "id", "left_anti", broadcast_limit=limit, salt_buckets=4)
     assert sorted((r.e for r in anti.collect()), key=repr) == sorted([3, None], key=repr)

@@ -36,10 +36,12 @@ def test_every_reference_sql_has_a_job():
     pytest.param(files.read_csv_by_header, None, id="by_header"),
 ])
 def test_salted_joins_give_the_same_rows(spark, sf001, job, sql):
-    """With broadcasting switched off, roster lookups take the salted shuffle path."""
+    """With broadcasting switched off, roster lookups take the shuffle path that
+    splits hot keys (here any employee with over 100 rows) across salt buckets."""
     baseline = rows_of(job(spark, sf001))
     spark.conf.set("rollcall.join.broadcastLimitBytes", "0")
     spark.conf.set("rollcall.join.saltBuckets", "5")
+    spark.conf.set("rollcall.join.hotKeyRows", "100")
     try:
         df = job(spark, sf001)
         plan = df._jdf.queryExecution().executedPlan().toString()
@@ -51,3 +53,4 @@ def test_salted_joins_give_the_same_rows(spark, sf001, job, sql):
     finally:
         spark.conf.unset("rollcall.join.broadcastLimitBytes")
         spark.conf.unset("rollcall.join.saltBuckets")
+        spark.conf.unset("rollcall.join.hotKeyRows")
