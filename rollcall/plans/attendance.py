@@ -57,7 +57,8 @@ def _late(n) -> Column:
 
 
 def _has_late(n) -> Column:
-    return (_stored(n, "emp_id", "att_date", "actual_intime", "regular_intime") & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
+    return (_stored(n, "emp_id", "att_date", "actual_intime", "regular_intime")
+            & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
             & n["r_in"].isNotNull() & (_late(n) > 0))
 
 
@@ -66,12 +67,11 @@ def _worked(n) -> Column:
 
 
 def _usable_shift(n) -> Column:
-    return (_stored(n, "emp_id", "att_date", "actual_intime", "actual_outtime") & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
+    return (_stored(n, "emp_id", "att_date", "actual_intime", "actual_outtime")
+            & n["employee"].isNotNull() & n["day"].isNotNull() & n["t_in"].isNotNull()
             & n["t_out"].isNotNull())
 
 
-
-
 # --- raw-value reports -------------------------------------------------------
 
 def count_by_status_text(spark: SparkSession, tables_dir: str) -> DataFrame:
