@@ -17,7 +17,6 @@ from rollcall.functions.csvline import ATTENDANCE_FIELDS
 from rollcall.functions.text import delimited_line
 from rollcall.plans.files import CURATED_KEYS, CURATED_ORDER, curated_updates
 from rollcall.sources.csv import lines_of_files, parse_declared
-from rollcall.operators.latest import latest_per_key
 from rollcall.sources.curated import upsert_latest
 
 FIELDS = list(ATTENDANCE_FIELDS)
@@ -72,29 +71,28 @@ def daily_counts_by_lateness(lines: DataFrame) -> DataFrame:
 
 def publish_daily_counts(lines: DataFrame, table_path: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep running (day, site) counts in the streaming state and publish every
-    changed group.
+    """Publish (day, site) counts of each batch of landed files.
 
-    Each batch writes its changed groups into its own ``batch_id`` partition
-    (replacing that partition on a replay), and readers take the newest batch's
-    row per key, so publishing never rereads or rewrites earlier output.
+    Counts are additive, so every batch counts only its own files (an ordinary
+    batch aggregation, planned with adaptive execution) and writes them into
+    its own ``batch_id`` partition; readers sum the partitions. A replayed
+    batch rewrites its partition instead of adding to it, and rows that land
+    weeks late need no streaming state kept open for them.
     """
-    counts = daily_counts_by_lateness(lines)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        counts = daily_counts_by_lateness(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(table_path))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
 
 
 def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current counts: per (day, site), the row of the newest batch."""
+    """The current counts: per (day, site), the sum over all published batches."""
     published = spark.read.parquet(table_path)
-    return latest_per_key(published, ("day", "site"), ("batch_id",)).select("day", "site", "on_time", "late")
+    return published.groupBy("day", "site").agg(
+        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late"))
 
 
 def merge_stream(lines: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
