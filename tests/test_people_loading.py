@@ -98,8 +98,9 @@ def test_jdbc_append_is_at_least_once_and_matches_by_name(spark):
     rows = from_rows(spark, [("a", 30), ("b", 25)], "name string, age long")
     jdbc.append_jdbc(rows, url, "people_load")
     jdbc.append_jdbc(rows.select("age", "name"), url, "people_load")
+    jdbc.append_jdbc(rows.selectExpr("age AS AGE", "name AS Name"), url, "people_load")
     back = jdbc.read_jdbc(spark, url, "people_load", pushDownPredicate="false")
-    assert sorted(tuple(r) for r in back.select("name", "age").collect()) == [("a", 30), ("a", 30), ("b", 25), ("b", 25)]
+    assert sorted(tuple(r) for r in back.select("name", "age").collect()) == [("a", 30)] * 3 + [("b", 25)] * 3
     with pytest.raises(Exception):
         jdbc.append_jdbc(rows.withColumnRenamed("age", "years"), url, "people_load")
 
