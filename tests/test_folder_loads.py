@@ -1,4 +1,4 @@
-"""The folder- and URL-based pipelines, on files the tests write themselves."""
+"""The folder- and URL-based loads, on files the tests write themselves."""
 
 from __future__ import annotations
 
