@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import unicodedata
 
+import os
+
+import pytest
+
 from rollcall.plans import numbers, roster
 from tests import brute
+from tests.conftest import data_dir
+
+# The regular tables and the small copy with NULLs, repeated rows and keys.
+FOLDERS = ["sf0.01", "odd"]
 
 
-def test_number_list_render(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_number_list_render(spark, folder):
+    sf001 = os.path.join(data_dir(), folder)
     expected = {}
     for row in brute.table(sf001, "number_lists"):
         nums = row["numbers"]
@@ -21,7 +31,9 @@ def test_number_list_render(spark, sf001):
     assert got == expected
 
 
-def test_person_messages(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_person_messages(spark, folder):
+    sf001 = os.path.join(data_dir(), folder)
     lists = {r["id"]: r["numbers"] for r in brute.table(sf001, "number_lists")}
     expected = {}
     for p in brute.table(sf001, "roster"):
@@ -38,7 +50,9 @@ def test_person_messages(spark, sf001):
     assert got == expected
 
 
-def test_duplicate_names(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duplicate_names(spark, folder):
+    sf001 = os.path.join(data_dir(), folder)
     groups = {}
     for p in brute.table(sf001, "roster"):
         if p["name"] is None:
