@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rollcall.plans import attendance, files, numbers, people, roster
-from tests.conftest import duckdb_rows, rows_of
+from tests.conftest import data_dir, duckdb_rows, rows_of
 
 
 def _pairs():
@@ -25,6 +27,14 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert rows_of(df) == expected
 
 
+@pytest.mark.parametrize("job, sql", list(_pairs()))
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir(), "odd")
+    df = job(spark, odd)
+    assert rows_of(df) == duckdb_rows(odd, sql)[1]
+
+
 def test_every_reference_sql_has_a_job():
     assert len(list(_pairs())) >= 45
 
