@@ -157,3 +157,11 @@ def test_ordinal_positions_span_partitions(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
     got = ordinal_positions(df, "k", partitions=7).collect()
     assert sorted((r.k, r.pos) for r in got) == [(k, k + 1) for k in range(1000)]
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from rollcall.__main__ import jobs, main
+    assert {"age_counts_over_30", "late_arrivals", "read_excel", "file_load_reconciliation"} <= set(jobs())
+    out = fresh_dir(spark, "cli")
+    assert main(["age_counts_over_30", sf0001, out]) == 0
+    assert spark.read.parquet(out).columns == ["age", "count"]
