@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit --py-files rollcall.zip -m rollcall JOB TABLES_DIR OUTPUT [--format parquet]
+    python -m rollcall JOB TABLES_DIR OUTPUT [--format parquet|csv|json]
+    spark-submit --py-files rollcall.zip rollcall/__main__.py JOB TABLES_DIR OUTPUT
     python -m rollcall --list
 
 The result is written to OUTPUT (which must not exist) in the chosen format.
