@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="rollcall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -56,4 +56,5 @@ def local_path(path: str) -> str:
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder (and parents) if it does not exist."""
     os.makedirs(local_path(path), exist_ok=True)

@@ -54,6 +54,7 @@ def calendar_day(att_date="att_date") -> Column:
 
 
 def is_clock_time(t) -> Column:
+    """True when the text is a valid HH:mm:ss or HH:mm clock time."""
     return F.coalesce(_col(t).rlike(CLOCK_PATTERN), F.lit(False))
 
 
@@ -72,6 +73,7 @@ def site_key(location="location") -> Column:
 
 
 def status_key(attendance="attendance") -> Column:
+    """Attendance status trimmed and lower-cased."""
     return F.lower(F.trim(_col(attendance)))
 
 
@@ -86,6 +88,7 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 
 
 def month_text(day: Column) -> Column:
+    """The day's month as yyyy-MM."""
     return F.date_format(day, "yyyy-MM")
 
 

@@ -21,6 +21,7 @@ def without_cr(line) -> Column:
 
 
 def quote_count(text) -> Column:
+    """Number of double-quote characters in the text."""
     t = _col(text)
     return F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))
 

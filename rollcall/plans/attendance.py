@@ -27,6 +27,7 @@ RAW = list(A.ATTENDANCE_COLUMNS)
 
 
 def attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw attendance export: eight text columns, one row per exported record."""
     return load_table(spark, tables_dir, "attendance")
 
 
@@ -107,6 +108,8 @@ ATTENDANCE_LINES_SQL = (
 # --- daily dashboard and lateness ---------------------------------------------
 
 def daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (day, site, status) for the daily dashboard; rows without a
+    readable day are left out, NULL site and status are groups of their own."""
     n = _norm(spark, tables_dir)
     return n.where(_stored(n, "att_date") & n["day"].isNotNull()).groupBy("day", "site", "status").agg(
         F.count(F.lit(1)).alias("n"))
@@ -133,6 +136,8 @@ LATE_ARRIVALS_SQL = (
 
 
 def monthly_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and month: days with a late arrival and the seconds late,
+    counting each distinct record once."""
     d = _distinct_where(spark, tables_dir, _has_late)
     per_day = d.groupBy("employee", "day").agg(F.sum(_late(d)).alias("late"))
     return per_day.groupBy("employee", A.month_text(F.col("day")).alias("month")).agg(
@@ -175,6 +180,8 @@ TOP_LATE_EMPLOYEES_SQL = (
 
 
 def early_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records whose punch-out is before the shift end (half days
+    excluded), with the seconds left early."""
     def early(n):
         return A.wrapped_difference(n["r_out"], n["t_out"])
 
@@ -210,6 +217,8 @@ MISSING_PUNCHES_SQL = (
 # --- hours worked -------------------------------------------------------------
 
 def hours_worked_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and day: seconds worked (shifts may end after midnight)
+    and the number of distinct usable records."""
     d = _distinct_where(spark, tables_dir, _usable_shift)
     return d.groupBy("employee", "day").agg(
         F.sum(_worked(d)).cast("bigint").alias("worked_seconds"), F.count(F.lit(1)).alias("records"))
@@ -223,6 +232,7 @@ HOURS_WORKED_DAILY_SQL = (
 
 
 def monthly_hours_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and month, for payroll: seconds worked and days worked."""
     d = _distinct_where(spark, tables_dir, _usable_shift)
     per_day = d.groupBy("employee", "day").agg(F.sum(_worked(d)).alias("worked"))
     return per_day.groupBy("employee", A.month_text(F.col("day")).alias("month")).agg(
@@ -237,6 +247,8 @@ MONTHLY_HOURS_BY_EMPLOYEE_SQL = (
 
 
 def overtime_by_location_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and week (starting Monday): seconds worked beyond the
+    scheduled shift length, and the number of usable records."""
     def keep(n):
         return (_stored(n, "att_date", *A.TIME_COLUMNS) & n["day"].isNotNull() & n["t_in"].isNotNull()
                 & n["t_out"].isNotNull() & n["r_in"].isNotNull() & n["r_out"].isNotNull())
@@ -255,6 +267,8 @@ OVERTIME_BY_LOCATION_WEEK_SQL = (
 
 
 def shift_compliance_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: records with all four times, how many started on time and
+    ended no earlier than scheduled, and that share."""
     def keep(n):
         return (_stored(n, *A.TIME_COLUMNS) & n["t_in"].isNotNull() & n["t_out"].isNotNull()
                 & n["r_in"].isNotNull() & n["r_out"].isNotNull())
@@ -293,6 +307,8 @@ def approx_worked_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 # --- data quality ------------------------------------------------------------
 
 def attendance_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that occur more than once (all eight columns equal, NULL equal to
+    NULL), with their number of copies."""
     return dedup.repeated_rows(attendance(spark, tables_dir).select(*RAW))
 
 
@@ -302,6 +318,7 @@ ATTENDANCE_DUPLICATES_SQL = (
 
 
 def attendance_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of every distinct row, values as stored."""
     return dedup.distinct_rows(attendance(spark, tables_dir).select(*RAW))
 
 
@@ -359,6 +376,8 @@ ATTENDANCE_ORPHANS_SQL = (
 
 
 def emp_id_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose number is spelled more than one way (leading zeros,
+    padding), with the spelling count, rows and the 10-digit canonical form."""
     n = _norm(spark, tables_dir)
     spellings = n.where(n["employee"].isNotNull()).groupBy("employee", "emp_id").agg(
         F.count(F.lit(1)).alias("rows"))
@@ -429,6 +448,7 @@ ATTENDANCE_BY_AGE_BAND_SQL = (
 
 
 def first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: first and last recorded day, distinct days and all rows."""
     n = _norm(spark, tables_dir)
     per_day = n.where(n["employee"].isNotNull()).groupBy("employee", "day").agg(F.count(F.lit(1)).alias("c"))
     return per_day.groupBy("employee").agg(
@@ -465,6 +485,8 @@ FROM r GROUP BY employee
 
 
 def attendance_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and month: recorded days, days turned up (present,
+    half-day or incomplete) and their ratio."""
     n = _norm(spark, tables_dir)
     turned_up = F.coalesce(n["status"].isin(*A.TURNED_UP), F.lit(False))
     per_day = n.where(n["employee"].isNotNull() & n["day"].isNotNull()).groupBy("employee", "day").agg(
@@ -483,6 +505,7 @@ ATTENDANCE_RATE_MONTHLY_SQL = (
 
 
 def weekly_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and week: distinct employees who turned up at least once."""
     n = _norm(spark, tables_dir)
     counting = n.where(n["employee"].isNotNull() & n["day"].isNotNull()
                        & F.coalesce(n["status"].isin(*A.TURNED_UP), F.lit(False)))
@@ -593,6 +616,7 @@ STATUS_ROLLUP_SQL = (
 
 
 def absence_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and ISO weekday: rows, absences and the absence share."""
     n = _norm(spark, tables_dir)
     n = n.where(n["day"].isNotNull())
     out = n.groupBy("site", A.iso_weekday(n["day"]).cast("int").alias("weekday")).agg(

@@ -35,6 +35,7 @@ _SORTED_NAMES = sorted(ATTENDANCE_FIELDS)
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed-lines table: one row per physical line of every landed file."""
     return load_table(spark, tables_dir, "attendance_files")
 
 
@@ -157,10 +158,12 @@ def curated_updates(lines: DataFrame) -> DataFrame:
 
 
 def merge_into_curated(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
+    """Upsert landed lines into the curated (employee, day) table at ``table_path``."""
     upsert_latest(spark, table_path, curated_updates(lines), CURATED_KEYS, CURATED_ORDER, "month")
 
 
 def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The curated table's rows, without its partition and ordering columns."""
     return spark.read.parquet(table_path).select(*CURATED_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from rollcall.operators.join import join_dimension
 
 
 def number_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One list of numbers per person."""
     return load_table(spark, tables_dir, "number_lists")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 
 def clock_seconds_sql(col: str) -> str:
+    """DuckDB expression: seconds after midnight of a clock-time column."""
     return (
         f"CASE WHEN regexp_full_match({col}, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') "
         f"THEN CAST(substr({col},1,2) AS INT)*3600 + CAST(substr({col},4,2) AS INT)*60 "
@@ -16,10 +17,12 @@ def clock_seconds_sql(col: str) -> str:
 
 
 def wrapped_sql(later: str, earlier: str) -> str:
+    """DuckDB expression: later minus earlier, moved into (-43200, 43200]."""
     return f"(43200 - ((((43200 - ({later} - {earlier})) % 86400) + 86400) % 86400))"
 
 
 def elapsed_sql(start: str, end: str) -> str:
+    """DuckDB expression: seconds from start to end across midnight."""
     return f"(((({end} - {start}) % 86400) + 86400) % 86400)"
 
 

@@ -23,6 +23,7 @@ from rollcall.operators.positions import ordinal_positions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The people roster: id, name, age."""
     return load_table(spark, tables_dir, "roster")
 
 
@@ -107,6 +108,7 @@ MAKE_ARRAY_OF_ID_AND_AGE_SQL = "SELECT id, list_value(id, age) AS numbers FROM r
 
 
 def select_name_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster projected to name and age; repeated pairs stay."""
     return basic.select_columns(roster(spark, tables_dir), "name", "age")
 
 
@@ -114,6 +116,7 @@ SELECT_NAME_AND_AGE_SQL = "SELECT name, age FROM roster"
 
 
 def people_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster rows with age strictly over 30 (a NULL age is not)."""
     return basic.filter_rows(roster(spark, tables_dir), F.col("age") > 30)
 
 
@@ -129,6 +132,7 @@ RENAME_NAME_COLUMN_SQL = "SELECT id, name AS full_name, age FROM roster"
 
 
 def age_in_ten_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's age plus ten; NULL stays NULL."""
     return roster(spark, tables_dir).select("id", add_constant("age", 10).alias("future_age"))
 
 
