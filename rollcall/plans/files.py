@@ -296,3 +296,22 @@ def file_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     current_rows = F.coalesce(F.col("current_rows"), F.lit(0))
     return out.select("path", "data_lines", keyed_rows.alias("keyed_rows"), current_rows.alias("current_rows"),
                       (keyed_rows - current_rows).alias("superseded_rows"))
+
+
+def curated_attendance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed version of a curated (employee, day) record that a later
+    landed version replaced, with the file and line that replaced it.
+
+    The winners per key come from the same latest-per-key merge as the
+    curated table; versions are joined to their key's winner with a plain
+    shuffle join on (employee, day), a key no single employee dominates.
+    """
+    updates = curated_updates(landed_lines(spark, tables_dir))
+    versions = updates.select(*CURATED_KEYS, *CURATED_ORDER, *FIELDS[2:])
+    winners = latest_per_key(updates.select(*CURATED_KEYS, *CURATED_ORDER), CURATED_KEYS, CURATED_ORDER).select(
+        *CURATED_KEYS, *[F.col(c).alias(f"replaced_by_{c}") for c in CURATED_ORDER])
+    joined = versions.join(winners, list(CURATED_KEYS))
+    superseded = ~((F.col("path") == F.col("replaced_by_path")) & (F.col("line_no") == F.col("replaced_by_line_no")))
+    return joined.where(superseded).select(
+        *CURATED_KEYS, "path", "line_no", "modified_at", *FIELDS[2:],
+        "replaced_by_path", "replaced_by_line_no", "replaced_by_modified_at")

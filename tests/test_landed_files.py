@@ -150,3 +150,21 @@ def test_file_load_reconciliation(spark, sf001):
                 for p, n in data.items()}
     got = {r.path: tuple(r)[1:] for r in files.file_load_reconciliation(spark, sf001).collect()}
     assert got == expected
+
+
+def test_curated_attendance_history(spark, sf001):
+    versions, best = [], {}
+    for path, line_no, modified_at, f in _declared_rows(sf001):
+        emp, d = brute.employee(f[0]), brute.day(f[1])
+        if emp is None or d is None:
+            continue
+        order = (modified_at, path, line_no)
+        versions.append(((emp, d), order, f[2:]))
+        if (emp, d) not in best or order > best[(emp, d)]:
+            best[(emp, d)] = order
+    expected = sorted(
+        (tuple(normalize(v) for v in [k[0], k[1], o[1], o[2], o[0], *vals, best[k][1], best[k][2], best[k][0]]))
+        for k, o, vals in versions if o != best[k]), key=repr)
+    got = sorted((tuple(normalize(v) for v in r) for r in files.curated_attendance_history(spark, sf001).collect()),
+                 key=repr)
+    assert got == expected
