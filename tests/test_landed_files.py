@@ -163,8 +163,8 @@ def test_curated_attendance_history(spark, sf001):
         if (emp, d) not in best or order > best[(emp, d)]:
             best[(emp, d)] = order
     expected = sorted(
-        (tuple(normalize(v) for v in [k[0], k[1], o[1], o[2], o[0], *vals, best[k][1], best[k][2], best[k][0]]))
-        for k, o, vals in versions if o != best[k]), key=repr)
+        (tuple(normalize(v) for v in [k[0], k[1], o[1], o[2], o[0], *vals, best[k][1], best[k][2], best[k][0]])
+         for k, o, vals in versions if o != best[k]), key=repr)
     got = sorted((tuple(normalize(v) for v in r) for r in files.curated_attendance_history(spark, sf001).collect()),
                  key=repr)
     assert got == expected
