@@ -303,14 +303,16 @@ def curated_attendance_history(spark: SparkSession, tables_dir: str) -> DataFram
     landed version replaced, with the file and line that replaced it.
 
     The winners per key come from the same latest-per-key merge as the
-    curated table; versions are joined to their key's winner with a plain
-    shuffle join on (employee, day), a key no single employee dominates.
+    curated table. Versions meet their key's winner through ``join_dimension``
+    on the (employee, day) pair, so a shared badge with many versions per day
+    is split across tasks rather than landing in one.
     """
     updates = curated_updates(landed_lines(spark, tables_dir))
-    versions = updates.select(*CURATED_KEYS, *CURATED_ORDER, *FIELDS[2:])
+    key = F.struct(*[F.col(c) for c in CURATED_KEYS])
+    versions = updates.select(key.alias("_key"), *CURATED_KEYS, *CURATED_ORDER, *FIELDS[2:])
     winners = latest_per_key(updates.select(*CURATED_KEYS, *CURATED_ORDER), CURATED_KEYS, CURATED_ORDER).select(
-        *CURATED_KEYS, *[F.col(c).alias(f"replaced_by_{c}") for c in CURATED_ORDER])
-    joined = versions.join(winners, list(CURATED_KEYS))
+        key.alias("_winner_key"), *[F.col(c).alias(f"replaced_by_{c}") for c in CURATED_ORDER])
+    joined = join_dimension(versions, winners, "_key", "_winner_key", "inner")
     superseded = ~((F.col("path") == F.col("replaced_by_path")) & (F.col("line_no") == F.col("replaced_by_line_no")))
     return joined.where(superseded).select(
         *CURATED_KEYS, "path", "line_no", "modified_at", *FIELDS[2:],

@@ -64,3 +64,14 @@ def test_salted_joins_give_the_same_rows(spark, sf001, job, sql):
         spark.conf.unset("rollcall.join.broadcastLimitBytes")
         spark.conf.unset("rollcall.join.saltBuckets")
         spark.conf.unset("rollcall.join.hotKeyRows")
+
+
+def test_history_join_splits_hot_keys_the_same(spark, sf001):
+    baseline = rows_of(files.curated_attendance_history(spark, sf001))
+    spark.conf.set("rollcall.join.broadcastLimitBytes", "0")
+    spark.conf.set("rollcall.join.hotKeyRows", "3")
+    try:
+        assert rows_of(files.curated_attendance_history(spark, sf001)) == baseline
+    finally:
+        spark.conf.unset("rollcall.join.broadcastLimitBytes")
+        spark.conf.unset("rollcall.join.hotKeyRows")
