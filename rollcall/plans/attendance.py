@@ -566,6 +566,12 @@ def approx_distinct_employees_daily(spark: SparkSession, tables_dir: str, rsd: f
     return per_emp.groupBy("day", "site").agg(F.count(F.lit(1)).cast("double").alias("employees"))
 
 
+APPROX_DISTINCT_EMPLOYEES_DAILY_SQL = (
+    f"WITH {normalized_cte()} SELECT day, site, CAST(count(DISTINCT employee) AS DOUBLE) AS employees FROM n "
+    "WHERE employee IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2"
+)
+
+
 # --- site reports --------------------------------------------------------------
 
 def monthly_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

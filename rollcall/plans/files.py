@@ -317,3 +317,18 @@ def curated_attendance_history(spark: SparkSession, tables_dir: str) -> DataFram
     return joined.where(superseded).select(
         *CURATED_KEYS, "path", "line_no", "modified_at", *FIELDS[2:],
         "replaced_by_path", "replaced_by_line_no", "replaced_by_modified_at")
+
+
+FILE_LANDING_DELAY_SQL = f"""
+WITH {_LINES_SQL.split(", f AS")[0]},
+d AS (SELECT path, max(modified_at) OVER (PARTITION BY path) AS landed, split_part(text, ',', 2) AS f2
+      FROM l WHERE line_no > 1 AND text <> ''),
+p AS (SELECT path, landed,
+        CASE WHEN regexp_full_match(f2, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(f2, '%Y-%m-%d') AS DATE)
+             WHEN regexp_full_match(f2, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(f2, '%d/%m/%Y') AS DATE)
+        END AS day FROM d),
+c AS (SELECT path, day, max(landed) AS landed, count(*) AS n FROM p WHERE day IS NOT NULL GROUP BY path, day)
+SELECT path, arg_min(day, (-n, day)) AS data_day,
+       epoch_us(max(landed) - CAST(arg_min(day, (-n, day)) AS TIMESTAMP)) / 3.6e9 AS delay_hours
+FROM c GROUP BY path
+"""
