@@ -25,6 +25,7 @@ from rollcall.functions.csvline import (
 from rollcall.functions.text import delimited_line
 from rollcall.operators.join import join_dimension
 from rollcall.operators.latest import latest_per_key
+from rollcall.plans.oracle import DAY_SQL, EMPLOYEE_SQL
 from rollcall.sources.csv import data_lines, parse_declared
 from rollcall.sources.csv import read_csv_declared as scan_declared
 from rollcall.sources.curated import upsert_latest
@@ -332,3 +333,67 @@ SELECT path, arg_min(day, (-n, day)) AS data_day,
        epoch_us(max(landed) - CAST(arg_min(day, (-n, day)) AS TIMESTAMP)) / 3.6e9 AS delay_hours
 FROM c GROUP BY path
 """
+
+
+# DuckDB restatement of the data-line parse, for the checks below: fields are
+# the comma-separated parts, a part wrapped in double quotes loses them, and an
+# empty part is NULL. It assumes quotes enclose whole fields, as they do in
+# these exports.
+DATA_FIELDS_SQL = (
+    f"l AS (SELECT path, line_no, modified_at, {_TEXT_SQL} AS text FROM attendance_files), "
+    "p AS (SELECT path, line_no, modified_at, "
+    "regexp_extract_all(',' || text, ',(\"[^\"]*\"|[^,\"]*)', 1) AS f FROM l WHERE line_no > 1 AND text <> '')"
+)
+
+
+def _field_sql(index: str) -> str:
+    return f"nullif(regexp_replace(f[{index}], '^\"(.*)\"$', '\\1'), '')"
+
+
+NAMED_FIELDS_SQL = ", ".join(f"{_field_sql(str(i + 1))} AS {c}" for i, c in enumerate(ATTENDANCE_FIELDS))
+_RAW_LIST_SQL = ", ".join(ATTENDANCE_FIELDS)
+
+READ_CSV_DECLARED_SQL = f"WITH {DATA_FIELDS_SQL} SELECT {NAMED_FIELDS_SQL} FROM p"
+
+ATTENDANCE_CSV_TO_TEXT_SQL = (
+    f"WITH {DATA_FIELDS_SQL}, r AS (SELECT {NAMED_FIELDS_SQL} FROM p) "
+    "SELECT concat_ws(',', " + ", ".join(f"coalesce({c}, '')" for c in ATTENDANCE_FIELDS) + ") AS line FROM r"
+)
+
+READ_CSV_BY_HEADER_SQL = (
+    f"WITH {DATA_FIELDS_SQL}, "
+    f"h AS (SELECT path, list_transform(string_split({_TEXT_SQL}, ','), lambda x: lower(trim(x))) AS names "
+    "FROM attendance_files WHERE line_no = 1) "
+    "SELECT p.path, " + ", ".join(f"{_field_sql(f'list_position(h.names, {c!r})')} AS {c}" for c in ATTENDANCE_FIELDS)
+    + f" FROM p JOIN h ON p.path = h.path WHERE list_sort(h.names) = {sorted(ATTENDANCE_FIELDS)!r}"
+)
+
+_KEYED_SQL = (
+    f"{DATA_FIELDS_SQL}, r AS (SELECT path, line_no, modified_at, {NAMED_FIELDS_SQL} FROM p), "
+    f"k AS (SELECT *, {EMPLOYEE_SQL} AS employee, {DAY_SQL} AS day FROM r), "
+    "v AS (SELECT * FROM k WHERE employee IS NOT NULL AND day IS NOT NULL), "
+    "w AS (SELECT *, row_number() OVER (PARTITION BY employee, day ORDER BY modified_at DESC, path DESC, "
+    "line_no DESC) AS rn FROM v)"
+)
+
+CURATED_ATTENDANCE_MERGE_SQL = (
+    f"WITH {_KEYED_SQL} SELECT employee, day, actual_intime, actual_outtime, regular_intime, regular_outtime, "
+    "location, attendance, path, modified_at FROM w WHERE rn = 1"
+)
+
+CURATED_ATTENDANCE_HISTORY_SQL = (
+    f"WITH {_KEYED_SQL} SELECT o.employee, o.day, o.path, o.line_no, o.modified_at, o.actual_intime, "
+    "o.actual_outtime, o.regular_intime, o.regular_outtime, o.location, o.attendance, "
+    "b.path AS replaced_by_path, b.line_no AS replaced_by_line_no, b.modified_at AS replaced_by_modified_at "
+    "FROM w o JOIN w b ON o.employee = b.employee AND o.day = b.day AND b.rn = 1 WHERE o.rn > 1"
+)
+
+FILE_LOAD_RECONCILIATION_SQL = (
+    f"WITH {_KEYED_SQL}, "
+    "dl AS (SELECT path, count(*) AS data_lines FROM p GROUP BY path), "
+    "kr AS (SELECT path, count(*) AS keyed_rows, count(*) FILTER (WHERE rn = 1) AS current_rows FROM w GROUP BY path) "
+    "SELECT dl.path, dl.data_lines, coalesce(kr.keyed_rows, 0) AS keyed_rows, "
+    "coalesce(kr.current_rows, 0) AS current_rows, "
+    "coalesce(kr.keyed_rows, 0) - coalesce(kr.current_rows, 0) AS superseded_rows "
+    "FROM dl LEFT JOIN kr ON dl.path = kr.path"
+)
