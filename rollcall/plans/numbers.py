@@ -67,3 +67,27 @@ def person_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         format_message("In 10 years, I will be", future, "years old.").alias("age_line"),
         numbers_line.alias("numbers_line"),
         format_message("The vector has", array_length("numbers"), "elements.").alias("length_line"))
+
+
+# DuckDB: a whole number as an integer, anything else as DuckDB's shortest text.
+_NUMBER_TEXT_SQL = (
+    "CASE WHEN x IS NULL THEN 'NA' WHEN x = floor(x) THEN CAST(CAST(x AS HUGEINT) AS VARCHAR) "
+    "ELSE CAST(x AS VARCHAR) END"
+)
+
+NUMBER_LIST_RENDER_SQL = (
+    f"SELECT id, array_to_string(list_transform(numbers, lambda x: {_NUMBER_TEXT_SQL}), ' ') AS rendered, "
+    "CAST(len(numbers) AS INT) AS n FROM number_lists"
+)
+
+PERSON_MESSAGES_SQL = f"""
+SELECT r.id, r.age + 10 AS future_age,
+  concat_ws(' ', 'My name is', coalesce(r.name, 'NA')) AS name_line,
+  concat_ws(' ', 'In 10 years, I will be', coalesce(CAST(r.age + 10 AS VARCHAR), 'NA'), 'years old.') AS age_line,
+  CASE WHEN l.numbers IS NULL THEN 'My favorite numbers are: NA'
+       WHEN len(l.numbers) = 0 THEN 'My favorite numbers are:'
+       ELSE concat_ws(' ', 'My favorite numbers are:',
+                      array_to_string(list_transform(l.numbers, lambda x: {_NUMBER_TEXT_SQL}), ' ')) END AS numbers_line,
+  concat_ws(' ', 'The vector has', coalesce(CAST(len(l.numbers) AS VARCHAR), 'NA'), 'elements.') AS length_line
+FROM roster r LEFT JOIN number_lists l ON l.id = r.id
+"""
