@@ -43,7 +43,10 @@ def test_every_reference_sql_has_a_job():
     pytest.param(attendance.attendance_with_roster, attendance.ATTENDANCE_WITH_ROSTER_SQL, id="with_roster"),
     pytest.param(attendance.attendance_by_age_band, attendance.ATTENDANCE_BY_AGE_BAND_SQL, id="age_band"),
     pytest.param(attendance.attendance_quarantine, attendance.ATTENDANCE_QUARANTINE_SQL, id="quarantine"),
-    pytest.param(files.read_csv_by_header, None, id="by_header"),
+    pytest.param(files.read_csv_by_header, files.READ_CSV_BY_HEADER_SQL, id="by_header"),
+    pytest.param(files.resent_file_detection, files.RESENT_FILE_DETECTION_SQL, id="resent"),
+    pytest.param(files.curated_attendance_history, files.CURATED_ATTENDANCE_HISTORY_SQL, id="history"),
+    pytest.param(numbers.person_messages, numbers.PERSON_MESSAGES_SQL, id="messages"),
 ])
 def test_salted_joins_give_the_same_rows(spark, sf001, job, sql):
     """With broadcasting switched off, roster lookups take the shuffle path that
