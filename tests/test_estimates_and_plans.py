@@ -66,3 +66,16 @@ def test_rollup_expands_the_aggregate_not_the_rows(spark, sf001):
 def test_roster_join_is_a_broadcast_when_small(spark, sf001):
     plan = _plan(attendance.attendance_with_roster(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_landed_line_parse_is_narrow_and_jvm_only(spark, sf001):
+    from rollcall.plans import files
+    plan = _plan(files.read_csv_declared(spark, sf001))
+    assert "Python" not in plan and "Exchange" not in plan
+    assert "ReadSchema: struct<line_no:bigint,line:string>" in plan
+
+
+def test_remote_staging_scan_is_jvm_only(spark, sf001):
+    from rollcall.plans import people
+    plan = _plan(people.read_csv_urls(spark, sf001))
+    assert "Python" not in plan
