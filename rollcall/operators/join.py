@@ -71,7 +71,7 @@ def join_dimension(
         broadcast_limit = int(conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
     if salt_buckets is None:
         salt_buckets = int(conf.get(SALT_BUCKETS_KEY, str(DEFAULT_SALT_BUCKETS)))
-    if measured_bytes(dim) <= broadcast_limit:
+    if broadcast_limit > 0 and measured_bytes(dim) <= broadcast_limit:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how).drop(dim[dim_key])
     hot_rows = int(conf.get(HOT_KEY_ROWS_KEY, str(DEFAULT_HOT_KEY_ROWS)))
     return _split_hot_keys_join(fact, dim, fact_key, dim_key, how, salt_buckets, hot_rows)

@@ -288,7 +288,8 @@ def file_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = landed_lines(spark, tables_dir)
     data = data_lines(lines).groupBy("path").agg(F.count(F.lit(1)).alias("data_lines"))
-    updates = curated_updates(lines)
+    # Parsed once into the shared checkpoint folder; two aggregates read it.
+    updates = curated_updates(lines).checkpoint()
     keyed = updates.groupBy("path").agg(F.count(F.lit(1)).alias("keyed_rows"))
     winners = latest_per_key(updates.select(*CURATED_KEYS, *CURATED_ORDER), CURATED_KEYS, CURATED_ORDER)
     current = winners.groupBy("path").agg(F.count(F.lit(1)).alias("current_rows"))
@@ -308,7 +309,9 @@ def curated_attendance_history(spark: SparkSession, tables_dir: str) -> DataFram
     on the (employee, day) pair, so a shared badge with many versions per day
     is split across tasks rather than landing in one.
     """
-    updates = curated_updates(landed_lines(spark, tables_dir))
+    # The parsed versions feed the winners, their measurement and the join:
+    # parse once into the shared checkpoint folder instead of three times.
+    updates = curated_updates(landed_lines(spark, tables_dir)).checkpoint()
     key = F.struct(*[F.col(c) for c in CURATED_KEYS])
     versions = updates.select(key.alias("_key"), *CURATED_KEYS, *CURATED_ORDER, *FIELDS[2:])
     winners = latest_per_key(updates.select(*CURATED_KEYS, *CURATED_ORDER), CURATED_KEYS, CURATED_ORDER).select(
