@@ -210,3 +210,10 @@ def test_folder_and_url_conveniences(spark, tmp_path):
     assert failed.count() == 1
     typed, _ = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"), "name string, age string")
     assert [(r.name, r.age) for r in typed.collect()] == [("Bo", "40")]
+
+
+def test_rows_to_database_rerun_appends_again(spark, sf0001):
+    url = jdbc.embedded_derby_url(local_path(fresh_dir(spark, "db")))
+    once = people.rows_to_database(spark, sf0001, url).count()
+    twice = people.rows_to_database(spark, sf0001, url).count()
+    assert twice == 2 * once == 2 * len(brute.table(sf0001, "roster"))
