@@ -69,3 +69,17 @@ def test_jdbc_append_reads_back(spark, rows):
     jdbc.append_jdbc(from_rows(spark, rows, "name string, age long"), url, "people_load")
     back = jdbc.read_jdbc(spark, url, "people_load", pushDownPredicate="false").select("name", "age").collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(0, 86399), st.integers(0, 86399)), min_size=1, max_size=200))
+def test_shift_arithmetic_matches_python(spark, pairs):
+    from rollcall.functions.attendance import elapsed_seconds, wrapped_difference
+    df = spark.createDataFrame(pairs, "a int, b int")
+    got = df.select(wrapped_difference(F.col("a"), F.col("b")).alias("w"),
+                    elapsed_seconds(F.col("b"), F.col("a")).alias("e")).collect()
+    for (a, b), r in zip(pairs, got):
+        w = (a - b) % 86400
+        w = w - 86400 if w > 43200 else w
+        assert r.w == w and -43200 < r.w <= 43200
+        assert r.e == (a - b) % 86400
