@@ -194,15 +194,18 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     originals = files.groupBy(*fp).agg(
         F.min_by("path", F.struct("modified_at", "path")).alias("original_path"),
         F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    # Candidates are few and feed three steps: materialise them once.
     candidates = files.join(originals, fp).where(F.col("path") != F.col("original_path")) \
-        .select("path", "original_path", "lines")
+        .select("path", "original_path", "lines").checkpoint()
     # Only the lines of candidates and of their originals take part in the
-    # verification; both are selected with size-checked joins on the path.
-    body = lines.select("path", "line_no", "line")
-    cand_lines = join_dimension(body, candidates.select("path", "original_path"), "path", "path", "inner")
-    originals_only = candidates.select(F.col("original_path").alias("_orig_path")).distinct()
-    orig_lines = join_dimension(body, originals_only, "path", "_orig_path", "left_semi").select(
-        F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig"))
+    # verification. One size-checked semi-join scan picks them out, and that
+    # small set is checkpointed so both sides of the comparison read it.
+    interest = candidates.select(F.col("path").alias("_path")).unionByName(
+        candidates.select(F.col("original_path").alias("_path"))).distinct()
+    relevant = join_dimension(lines.select("path", "line_no", "line"), interest, "path", "_path",
+                              "left_semi").checkpoint()
+    cand_lines = join_dimension(relevant, candidates.select("path", "original_path"), "path", "path", "inner")
+    orig_lines = relevant.select(F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig"))
     matched = cand_lines.join(orig_lines, ["original_path", "line_no"]).where(F.col("line") == F.col("_orig")) \
         .groupBy("path").agg(F.count(F.lit(1)).alias("_matched"))
     return candidates.join(matched, "path").where(F.col("_matched") == F.col("lines")) \
