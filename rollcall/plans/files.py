@@ -130,7 +130,9 @@ def read_csv_by_header(spark: SparkSession, tables_dir: str, rejected_dir: str |
     lines = landed_lines(spark, tables_dir)
     heads = _headers(lines).withColumn("_names", header_names(F.col("header")))
     accepted = F.array_sort(F.col("_names")) == F.array(*[F.lit(x) for x in _SORTED_NAMES])
-    heads = heads.withColumn("accepted", accepted)
+    # One row per file; it feeds the rejected list, a size check and the join,
+    # so it is materialised once rather than rescanning every line for each.
+    heads = heads.withColumn("accepted", accepted).checkpoint()
     heads.where(~F.col("accepted")).select("path", "header").write.parquet(rejected_dir)
     positions = heads.where(F.col("accepted")).select(
         F.col("path").alias("_file"),
