@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,8 +52,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (and parents) if it does not exist."""
-    os.makedirs(local_path(path), exist_ok=True)
