@@ -165,3 +165,21 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = fresh_dir(spark, "cli")
     assert main(["age_counts_over_30", sf0001, out]) == 0
     assert spark.read.parquet(out).columns == ["age", "count"]
+
+
+def test_library_and_tests_stand_alone():
+    """Neither the library nor these tests import the entry module or the
+    timing and check folder, so both work without them."""
+    import ast
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for folder in ("rollcall", "tests"):
+        for path in (root / folder).rglob("*.py"):
+            for node in ast.walk(ast.parse(path.read_text())):
+                names = []
+                if isinstance(node, ast.Import):
+                    names = [a.name for a in node.names]
+                elif isinstance(node, ast.ImportFrom) and node.module:
+                    names = [node.module]
+                assert not any(n.split(".")[0] in ("_checks", "__spark_entry__") for n in names), path
