@@ -1,0 +1,15 @@
+"""Intermediate tables on the storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rollcall.config import fresh_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back: later steps neither compute it again nor
+    depend on an executor that may be lost."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
