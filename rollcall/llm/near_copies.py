@@ -8,9 +8,9 @@ are looked at, however long the text is. Two texts agree in a coordinate with a
 probability equal to their weighted Jaccard similarity.
 
 Texts that agree in a whole band of coordinates are candidates. Each is compared
-with one text of its band exactly; those that fail form new groups and are
-compared again until none is left, so that a band shared by very many texts
-costs no more than a few comparisons for each.
+with one text of its band exactly; those that fail are compared with more texts
+of their band, until none is left. So a band shared by very many texts that are
+alike costs one comparison for each.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from rollcall.operators.join import join_dimension
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 25, 5  # misses 1 in 20,000 pairs of similarity 0.8, and fewer above
+BANDS, ROWS = 20, 4  # misses 1 in 30,000 pairs of similarity 0.8, and fewer above
 
 _CELL, _DART, _SLOT, _HEIGHT = (np.uint64(x) for x in (
     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
@@ -167,19 +167,21 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     candidates = rows.select("node").distinct()
     sets = stored(texts.withColumn("node", own).join(candidates, "node").dropDuplicates(["node"])
                   .select("node", _packed_sets("text").alias("runs")), "sets")
-    links = copies.where("node <> first")
+    links, leaders = copies.where("node <> first"), 1
     while True:
-        # Compare each text of a band with one of them, a different one in each band.
-        leader = F.min(F.struct(F.xxhash64("band", "node"), "node"))["node"]
-        pairs = rows.join(rows.groupBy("band").agg(leader.alias("leader")), "band").where("node <> leader")
+        # Up to ``leaders`` texts of each band are compared with all others in it.
+        led = rows.groupBy("band", F.pmod(F.xxhash64("node", "band"), F.lit(leaders)).alias("_")).agg(F.min("node").alias("leader")).drop("_")
+        pairs = rows.join(led, "band").where("node <> leader")
         tested = stored(
             pairs.select("node", "leader").distinct()
             .join(sets.withColumnRenamed("node", "leader").withColumnRenamed("runs", "leader_runs"), "leader")
-            .join(sets, "node").select("node", "leader", _alike("runs", "leader_runs").alias("alike")), "pairs")
-        links = links.union(tested.where("alike").select("node", "leader"))
-        failed = pairs.join(tested.where("NOT alike"), ["node", "leader"]).select("band", "node")
-        again = failed.groupBy("band").count().where("count > 1").select("band")
-        rows = stored(failed.join(again, "band"), "bands")
+            .join(sets, "node").select("node", "leader", _alike("runs", "leader_runs").alias("alike")), "pairs").where("alike").drop("alike")
+        links = links.union(tested)
+        # Leaders have met their whole band, and a linked text belongs to its leader's class.
+        done = pairs.join(tested, ["node", "leader"]).select("band", "node").union(led).distinct()
+        left = rows.join(done, ["band", "node"], "left_anti")
+        again = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+        rows, leaders = stored(left.join(again, "band"), "bands"), 4 * leaders
         if rows.isEmpty():
             break
     classes = components(links)
