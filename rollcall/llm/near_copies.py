@@ -7,15 +7,17 @@ dart of lowest rank. Only darts up to a rank that leaves a fixed expected number
 are looked at, however long the text is. Two texts agree in a coordinate with a
 probability equal to their weighted Jaccard similarity.
 
-Texts that agree in a whole band of coordinates are candidates. Each is compared
-with one text of its band exactly; those that fail are compared with more texts
-of their band, until none is left. So a band shared by very many texts that are
-alike costs one comparison for each.
+Texts that agree in a whole band of coordinates are candidates. One text of each
+band is compared with the others exactly. A band whose texts are not all in one
+class by then is compared in full, in blocks of bounded size that return at most
+one link for each text. So every pair of a band is compared or joined through
+others, and no pairs are written out.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from rollcall.operators.join import join_dimension
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4  # misses 1 in 30,000 pairs of similarity 0.8, and fewer above
+BLOCK = 512  # texts on each side of a comparison in full
 
 _CELL, _DART, _SLOT, _HEIGHT = (np.uint64(x) for x in (
     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
@@ -136,6 +139,29 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similarity(x.as_py(), y.as_py()) >= SIMILARITY for x, y in zip(a, b)], pa.bool_())
 
 
+def _joined(block: pd.DataFrame) -> pd.DataFrame:
+    """Compares all sets of a block; for each that is like another, the smallest
+    node that such steps lead to."""
+    sets = [np.frombuffer(x, "<u4") for x in block["runs"]]
+    sizes = np.array([len(x) for x in sets])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(element[-1]) + 1, 4096):  # a product of so many columns at a time
+        here = slice(*np.searchsorted(element, (start, start + 4096)))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[here], element[here] - start] = 1
+        shared += holds @ holds.T
+    alike = shared / (sizes[:, None] + sizes[None, :] - shared) >= SIMILARITY
+    nodes = block["node"].to_numpy()
+    least, before = nodes, None
+    while before is None or (least != before).any():
+        least, before = np.minimum(least, np.where(alike, least[None, :], np.iinfo(np.int64).max).min(1)), least
+    linked = least != nodes
+    return pd.DataFrame({"node": nodes[linked], "leader": least[linked]})
+
+
 def node_of(doc_id: Column, text: Column) -> Column:
     """The number that stands for a document: its id, or a negative one made from its text."""
     return F.coalesce(doc_id.cast("long"), -F.pmod(F.xxhash64(text), F.lit(1 << 62)) - 1)
@@ -162,29 +188,28 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     copies = signed.where("bands IS NOT NULL").join(distinct.select("digest", "first"), "digest").select("node", "first")
     grouped = distinct.select(F.col("first").alias("node"), F.explode("bands").alias("band"))
     shared = grouped.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    rows = stored(grouped.join(shared.select("band"), "band"), "bands")
+    rows = stored(grouped.join(shared.select("band"), "band").withColumn("class", F.col("node")), "bands")
 
     candidates = rows.select("node").distinct()
     sets = stored(texts.withColumn("node", own).join(candidates, "node").dropDuplicates(["node"])
                   .select("node", _packed_sets("text").alias("runs")), "sets")
-    links, leaders = copies.where("node <> first"), 1
-    while True:
-        # Up to ``leaders`` texts of each band are compared with all others in it.
-        led = rows.groupBy("band", F.pmod(F.xxhash64("node", "band"), F.lit(leaders)).alias("_")).agg(F.min("node").alias("leader")).drop("_")
-        pairs = rows.join(led, "band").where("node <> leader")
-        tested = stored(
-            pairs.select("node", "leader").distinct()
-            .join(sets.withColumnRenamed("node", "leader").withColumnRenamed("runs", "leader_runs"), "leader")
-            .join(sets, "node").select("node", "leader", _alike("runs", "leader_runs").alias("alike")), "pairs").where("alike").drop("alike")
-        links = links.union(tested)
-        # Leaders have met their whole band, and a linked text belongs to its leader's class.
-        done = pairs.join(tested, ["node", "leader"]).select("band", "node").union(led).distinct()
-        left = rows.join(done, ["band", "node"], "left_anti")
-        again = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-        rows, leaders = stored(left.join(again, "band"), "bands"), 4 * leaders
-        if rows.isEmpty():
-            break
-    classes = components(links)
+    # One text of each band, a different one in each, is compared with the others.
+    led = rows.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"))
+    pairs = rows.join(led, "band").where("node <> leader").select("node", "leader").distinct()
+    alike = (pairs.join(sets.withColumnRenamed("node", "leader").withColumnRenamed("runs", "leader_runs"), "leader")
+             .join(sets, "node").where(_alike("runs", "leader_runs")).select("node", "leader"))
+    links = stored(copies.where("node <> first").union(alike), "links")
+
+    # Bands that still hold several classes are compared in full, block by block.
+    classed = rows.join(components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    mixed = (classed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count(F.lit(1)).alias("n"))
+             .where("least < most AND n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    own_block = F.pmod(F.xxhash64("node", "band"), F.col("blocks")).cast("int")
+    blocks = (rows.join(mixed, "band").withColumn("own", own_block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node"))
+    more = (blocks.join(sets, "node").groupBy("band", "i", "j").applyInPandas(_joined, "node long, leader long"))
+    classes = components(links.union(more))
     return (signed.join(classes, "node", "left")
             .select("doc_id", "node", F.coalesce("component", "node").alias("class_id")))
 
