@@ -11,11 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An employee number is 1 to 10 digits once surrounding spaces are trimmed.
-EMP_ID_PATTERN = r"^[0-9]{1,10}$"
+EMP_ID_PATTERN = r"\A[0-9]{1,10}\z"
 # Clock times: HH:mm:ss or HH:mm with hours 00-23, minutes and seconds 00-59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+CLOCK_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 # The two date layouts found in exports.
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
+DATE_PATTERN = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})\z"
+WHITE_SPACE = " \t\n\v\f\r"
 # Status values a clean row may carry, after trimming and lower-casing.
 KNOWN_STATUSES = ("present", "absent", "incomplete", "leave", "half-day")
 # Statuses meaning the person turned up.
@@ -50,7 +52,7 @@ def employee_number(emp_id="emp_id") -> Column:
 def calendar_day(att_date="att_date") -> Column:
     """A real calendar date written yyyy-MM-dd or dd/MM/yyyy, else NULL."""
     c = _col(att_date)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS])
+    return F.when(c.rlike(DATE_PATTERN), F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS]))
 
 
 def is_clock_time(t) -> Column:
@@ -68,8 +70,8 @@ def clock_seconds(t) -> Column:
 
 
 def site_key(location="location") -> Column:
-    """Location trimmed and lower-cased: spelling variants of one site coincide."""
-    return F.lower(F.trim(_col(location)))
+    """Location without white space around it and lower-cased: spelling variants of one site coincide."""
+    return F.lower(F.trim(_col(location), F.lit(WHITE_SPACE)))
 
 
 def status_key(attendance="attendance") -> Column:

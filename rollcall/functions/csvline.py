@@ -17,7 +17,7 @@ def _col(c) -> Column:
 
 def without_cr(line) -> Column:
     """The line's text without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def quote_count(text) -> Column:
@@ -33,18 +33,18 @@ def field_count(text) -> Column:
     a section that runs to the end of the line.
     """
     t = _col(text)
-    outside = F.regexp_replace(F.regexp_replace(t, '"[^"]*"', ""), '"[^"]*$', "")
+    outside = F.regexp_replace(F.regexp_replace(t, '"[^"]*"', ""), r'"[^"]*\z', "")
     return (F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit("")))).cast("int") + 1
 
 
 def parse_fields(text, schema: str = ATTENDANCE_SCHEMA) -> Column:
     """Parse a line by position into a struct with Spark's CSV rules.
 
-    Commas separate fields, double quotes enclose a field and are removed, an
-    empty field is NULL, missing trailing fields are NULL and extra fields are
+    Commas separate fields, double quotes enclose a field and are removed, two
+    of them inside one stand for one, a backslash is plain text, an empty field is NULL, missing trailing fields are NULL and extra fields are
     dropped.
     """
-    return F.from_csv(_col(text), schema, {"mode": "PERMISSIVE"})
+    return F.from_csv(_col(text), schema, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def header_names(text) -> Column:

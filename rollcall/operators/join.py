@@ -28,11 +28,14 @@ _FIXED_WIDTH = {
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """Estimated in-memory bytes per row: strings by length, others by width."""
+    """Estimated in-memory bytes per row: strings by length, lists and structs by
+    three times that of their text, which covers short numbers, others by width."""
     parts = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 16)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(3 * F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16)
         else:
             parts.append(F.lit(_FIXED_WIDTH.get(type(field.dataType), 16)))
     total = parts[0]
@@ -80,6 +83,7 @@ def join_dimension(
 def _split_hot_keys_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str,
                          salt_buckets: int, hot_rows: int) -> DataFrame:
     salt, hot_key, is_hot = "_salt", "_hot_key", "_hot"
+    # Rows without a key match nothing and are spread like those of a hot key.
     # At most (fact rows / hot_rows) keys can be hot, so this list is small.
     hot = (fact.where(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias(hot_key))
            .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
@@ -88,7 +92,7 @@ def _split_hot_keys_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key
     fact_cols = [F.col(c) for c in fact.columns]
     tagged_fact = fact.join(hot, fact[fact_key] == hot[hot_key], "left").drop(hot_key)
     salted_fact = tagged_fact.withColumn(
-        salt, F.when(F.col(is_hot), F.pmod(F.xxhash64(*fact_cols), F.lit(salt_buckets))).otherwise(F.lit(0))
+        salt, F.when(F.col(is_hot) | F.col(fact_key).isNull(), F.pmod(F.xxhash64(*fact_cols), F.lit(salt_buckets))).otherwise(F.lit(0))
     ).drop(is_hot)
     tagged_dim = dim.join(hot, dim[dim_key] == hot[hot_key], "left").drop(hot_key)
     buckets = F.when(F.col(is_hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))

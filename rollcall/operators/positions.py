@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.config import stored
+
 
 def ordinal_positions(df: DataFrame, order_col: str, alias: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order_col`` order.
@@ -21,8 +23,10 @@ def ordinal_positions(df: DataFrame, order_col: str, alias: str = "pos", partiti
     # The generated id holds the partition index in its upper bits and the
     # row's index within the (sorted) partition in its lower 33 bits.
     rid = F.monotonically_increasing_id()
-    local = ranged.select(*df.columns, F.shiftright(rid, 33).alias("_part"),
-                          (rid.bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
+    # Written once: range boundaries come from a sample and would differ if the
+    # rows were partitioned again for the count.
+    local = stored(ranged.select(*df.columns, F.shiftright(rid, 33).alias("_part"),
+                                 (rid.bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local")), "positions")
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -351,9 +351,9 @@ def attendance_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     ids = load_table(spark, tables_dir, "roster").select(F.col("id"), F.lit(True).alias("_known")).distinct()
     tagged = join_dimension(n, ids, "employee", "id", "left")
     result = tagged.select(*RAW, _quarantine_reason(tagged, tagged["_known"]).alias("reason"))
-    (result.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        .write.partitionBy("outcome").parquet(out_dir))
-    back = spark.read.parquet(out_dir)
+    result = result.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    result.write.partitionBy("outcome").parquet(out_dir)
+    back = spark.read.schema(result.schema).parquet(out_dir)
     return back.select(*RAW, "reason")
 
 

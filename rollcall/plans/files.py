@@ -80,7 +80,8 @@ def malformed_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
                           *[F.col("_r")[c].alias(c) for c in FIELDS],
                           F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("outcome"))
     table.write.partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select("path", "line_no", "fields", "reason")
+    back = spark.read.schema(table.schema).parquet(out_dir).where(F.col("outcome") == "quarantine")
+    return back.select("path", "line_no", "fields", "reason")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
