@@ -36,7 +36,8 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 SIZE = len(SYMBOLS) + 1
 CLASS_OF = np.full(256, SIZE - 1, np.int64)
 CLASS_OF[np.frombuffer(SYMBOLS.encode(), np.uint8)] = np.arange(SIZE - 1)
-PRIOR = 20.0
+# Counts added to each character's row, spread evenly; random strings are close to even.
+PRIOR, RANDOM_PRIOR = 20.0, 500.0
 
 
 def known_spans(text: str) -> list[Span]:
@@ -57,11 +58,11 @@ def transitions(text: str) -> np.ndarray:
 
 def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, from the two tables of counts."""
-    def log_table(counts: np.ndarray) -> np.ndarray:
-        table = counts.reshape(SIZE, SIZE) + PRIOR / SIZE
+    def log_table(counts: np.ndarray, prior: float) -> np.ndarray:
+        table = counts.reshape(SIZE, SIZE) + prior / SIZE
         return np.log(table / table.sum(1, keepdims=True))
 
-    return (log_table(random) - log_table(ordinary)).ravel()
+    return (log_table(random, RANDOM_PRIOR) - log_table(ordinary, PRIOR)).ravel()
 
 
 def labelled_counts(docs: DataFrame, text: str = "text") -> DataFrame:
