@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SAMPLE = 1_000
 TERMS = 100_000
 LONGEST = 5  # characters of an n-gram
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 UNKNOWN = "und"
 LEAST_BELIEF = 0.4  # documents below it are dropped by keep_identified
 
@@ -150,7 +150,8 @@ def language_of(text: Column, model: Model) -> Column:
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
             names=["lang", "score"])
 
-    return predict(text)
+    # Else a filter on the result would have every text read twice.
+    return predict.asNondeterministic()(text)
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", least: float = LEAST_BELIEF) -> DataFrame:
