@@ -137,7 +137,7 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
     families = [UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     samples = with_features(labelled_samples(docs, text, sample)).withColumn("label", number.cast("double")).coalesce(1).cache()
-    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, maxIter=60).fit(
+    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, maxIter=25).fit(
         samples.where("NOT held_back"))
     strongest = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
     reached = classifier.transform(samples.where("held_back AND label = 0")).agg(F.max(strongest)).first()[0]
