@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 SAMPLE = 500  # documents whose first paragraphs are samples of unknown text
-FEATURES = 1 << 14
+FEATURES = 1 << 13
 CONFIRMED = 0.6  # share of a paragraph's word pairs that the family's notices must hold
 
 # The usual short notices of each licence family.
@@ -95,11 +95,7 @@ class Model:
 
 
 def has_hint(text: Column) -> Column:
-    lower = F.lower(text)
-    found = F.lit(False)
-    for hint in HINTS:
-        found = found | lower.contains(hint)
-    return F.coalesce(found, F.lit(False))
+    return F.coalesce(text.rlike("(?i)" + "|".join(HINTS)), F.lit(False))
 
 
 def word_pairs(words: Column) -> Column:
@@ -137,7 +133,7 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
     families = [UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     samples = with_features(labelled_samples(docs, text, sample)).withColumn("label", number.cast("double")).coalesce(1).cache()
-    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, maxIter=25).fit(
+    classifier = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=25).fit(
         samples.where("NOT held_back"))
     strongest = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
     reached = classifier.transform(samples.where("held_back AND label = 0")).agg(F.max(strongest)).first()[0]
@@ -155,11 +151,13 @@ def find_licenses(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: s
              .select("doc_id", F.col("pos").alias("paragraph_no"), F.col("col").alias("paragraph"))
              .where(has_hint(F.col("paragraph"))))
     scored = model.classifier.transform(with_features(lines))
-    family = F.get(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int"))
+    # As a table of one row, else the filter below would classify every paragraph several times.
+    scored = scored.select("doc_id", "paragraph_no", "paragraph", "pairs", F.inline(F.array(F.struct(
+        F.col("prediction").cast("int").alias("family_no"), F.array_max(vector_to_array("probability")).alias("probability")))))
+    family = F.get(F.array(*map(F.lit, model.families)), F.col("family_no"))
     notices = F.create_map(*(x for name, pairs in notice_pairs(docs.sparkSession).items() for x in (F.lit(name), F.array(*map(F.lit, pairs)))))
     shared = F.size(F.array_intersect("pairs", notices[F.col("family")])) / F.size(F.array_distinct("pairs"))
-    return (scored.withColumns({"family": family, "probability": F.array_max(vector_to_array("probability"))})
-            .where((F.col("prediction") > 0) & (F.col("probability") >= model.least))
+    return (scored.where((F.col("family_no") > 0) & (F.col("probability") >= model.least)).withColumn("family", family)
             .select("doc_id", "paragraph_no", "family", "probability",
                     F.coalesce(shared >= CONFIRMED, F.lit(False)).alias("confirmed"), "paragraph"))
 
