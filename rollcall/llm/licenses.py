@@ -121,10 +121,10 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample: int = SAMPLE)
             for start in range(spare + 1):
                 for end in range(spare + 1 - start):
                     rows.append((" ".join(words[start:len(words) - end]), family, (start + end) % 3 == 2))
-    own = (docs.where(F.col(text).isNotNull() & ~has_hint(F.col(text))).select(F.col(text).alias("text"))
-           .orderBy(F.xxhash64("text"), "text").limit(sample)
-           .select(F.substring_index("text", "\n", 1).alias("paragraph"), F.lit(UNKNOWN).alias("family"),
-                   (F.pmod(F.xxhash64("text"), F.lit(3)) == 2).alias("held_back")))
+    own = (docs.where(F.col(text).isNotNull() & ~has_hint(F.col(text)))
+           .select(F.xxhash64(text).alias("hash"), F.substring_index(text, "\n", 1).alias("paragraph"))
+           .orderBy("hash", "paragraph").limit(sample)
+           .select("paragraph", F.lit(UNKNOWN).alias("family"), (F.pmod("hash", F.lit(3)) == 2).alias("held_back")))
     return docs.sparkSession.createDataFrame(rows, "paragraph string, family string, held_back boolean").union(own)
 
 
