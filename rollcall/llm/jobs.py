@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from rollcall.config import load_table
 from rollcall.llm import bpe, language, licenses, merkle, mixing, near_copies, pii, repeats, secret_scan, vectors
+from rollcall.llm.batches import in_small_batches
 from rollcall.llm.spans import base_spans, count_kind, of_kind, spans_sha256, spans_text
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "documents")
+    return in_small_batches(load_table(spark, tables_dir, "documents"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
