@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,27 @@ OVERLAP = 1_024
 # Word characters (no white space among these ranges), then a space or line end.
 BOUNDARY = "[0-9A-Za-z\u00C0-\u167F\u3001-\uD7FF][ \n]"
 
-Ranks = dict[bytes, int]
+
+class Ranks(dict[bytes, int]):
+    """Tokens and their ranks; what coding needs is made once in each Python worker."""
+
+    @cached_property
+    def encoder(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self, special_tokens={})
+
+    @cached_property
+    def tokens(self) -> list[bytes]:
+        """The token of each rank."""
+        table = [b""] * (max(self.values()) + 1)
+        for token, rank in self.items():
+            table[rank] = token
+        return table
 
 
 def read_ranks(path: str) -> Ranks:
     """A ``.tiktoken`` file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return Ranks((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, lines))
 
 
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -57,14 +72,9 @@ def encoded(window: Column, first: Column, last: Column, ranks: Broadcast,
             chunk: int = CHUNK, overlap: int = OVERLAP) -> Column:
     """Token ids (binary) of each window's own part."""
 
-    tokens = None
-
     @F.arrow_udf("binary")
     def encode(windows: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        nonlocal tokens  # made once in each task
-        tokens = tokens or tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        out = []
+        tokens, out = ranks.value.encoder, []
         for text, is_first, is_last in zip(windows, firsts.to_pylist(), lasts.to_pylist()):
             part = own_part(text.as_py(), is_first, is_last, chunk, overlap)
             out.append(np.array(tokens.encode_ordinary(part), "<u4").tobytes())
@@ -76,16 +86,11 @@ def encoded(window: Column, first: Column, last: Column, ranks: Broadcast,
 def decoded(token_ids: Column, ranks: Broadcast) -> Column:
     """The bytes that token ids stand for, concatenated."""
 
-    table: list[bytes] = []
-
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        if not table:  # made once in each task
-            table.extend([b""] * (max(ranks.value.values()) + 1))
-            for token, rank in ranks.value.items():
-                table[rank] = token
+        tokens = ranks.value.tokens
         return pa.array([None if not x.is_valid else
-                         b"".join(map(table.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist()))
+                         b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist()))
                          for x in ids], pa.binary())
 
     return decode(token_ids)
