@@ -121,8 +121,12 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample: int = SAMPLE)
             for start in range(spare + 1):
                 for end in range(spare + 1 - start):
                     rows.append((" ".join(words[start:len(words) - end]), family, (start + end) % 3 == 2))
-    own = (docs.where(F.col(text).isNotNull() & ~has_hint(F.col(text)))
-           .select(F.xxhash64(text).alias("hash"), F.substring_index(text, "\n", 1).alias("paragraph"))
+    # A share of all texts by hash comes first, each text once, so that only a few are sorted.
+    share = min(1.0, 4 * sample / max(docs.count(), 1))
+    own = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+           .where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("hash"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)))
+           .where(~has_hint(F.col("text")))
+           .select("hash", F.substring_index("text", "\n", 1).alias("paragraph")).distinct()
            .orderBy("hash", "paragraph").limit(sample)
            .select("paragraph", F.lit(UNKNOWN).alias("family"), (F.pmod("hash", F.lit(3)) == 2).alias("held_back")))
     return docs.sparkSession.createDataFrame(rows, "paragraph string, family string, held_back boolean").union(own)
