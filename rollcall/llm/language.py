@@ -4,6 +4,11 @@ A word seen in training scores by its log frequency in each language. An unseen
 word backs off to the longest character n-grams known, down to single letters.
 The language with the highest sum over all words of a text wins.
 
+That sum only tells the known languages from one another. Whether a text is in
+any of them shows in how likely each of its letters is after the two before it:
+the mean over a text does not depend on its length, and is compared with that of
+documents held back from training.
+
 Frequencies are learnt from at most about ``SAMPLE`` labelled documents of each
 language, and the model holds the ``TERMS`` most frequent words and n-grams, so
 its size is bounded and it can be sent to every executor.
@@ -25,18 +30,28 @@ LONGEST = 5  # characters of an n-gram
 CACHED_WORDS = 100_000
 UNKNOWN = "und"
 LEAST_BELIEF = 0.4  # documents below it are dropped by keep_identified
+SURE = 0.9  # belief from which a prediction replaces a label
+UNSEEN = -8.0  # log-likelihood of a letter never or hardly seen after the two before it
+STRANGE = 2.0  # how far a text's mean log-likelihood may lie below its language's usual one
+RARE = 1e-4  # share of all n-grams of its length below which one counts as never seen, as a few wrong labels could bring it in
+HELD_BACK = 10  # one in so many labelled documents tells what is usual
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class Model:
-    """Log frequency of words and n-grams (one row each) in each language (columns)."""
+    """Log frequency of words and n-grams (one row each) in each language (columns).
+
+    ``spelling`` has, in the same rows, the log-likelihood of the last letter of
+    each n-gram of up to three after the others, and its sum over each word.
+    """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     scores: np.ndarray
+    spelling: np.ndarray
 
 
 def _grams(size: int) -> Column:
@@ -55,19 +70,32 @@ def _terms(docs: DataFrame, text: str, lang: str) -> DataFrame:
         grams.select("lang", F.lit(False).alias("word"), "term", "n"))
 
 
+def _drawn(labelled: DataFrame, text: str, lang: str, sample: int) -> tuple[DataFrame, list[str]]:
+    """About ``sample`` documents of each language, by a hash of their text, and all languages."""
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row for each language
+    if not counts:
+        return known, []
+    share = F.create_map(*(F.lit(x) for pair in counts.items() for x in (pair[0], sample / pair[1])))
+    return known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000), sorted(counts)
+
+
+def _spelling(word: str, grams: dict[str, int], letters: np.ndarray) -> np.ndarray:
+    """Summed log-likelihood of a word's letters in each language."""
+    rows = [grams.get(word[max(0, end - 3):end]) for end in range(1, len(word) + 1)]
+    known = [row for row in rows if row is not None]
+    return letters[known].sum(0) + UNSEEN * (len(rows) - len(known))
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, terms: int = TERMS) -> Model:
     """Learn from documents with a text and a language; others are passed over.
 
     About ``sample`` documents of each language are read, chosen by a hash of
     their text, so the same table always gives the same model.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row for each language
-    if not counts:
-        return Model([], {}, {}, np.zeros((0, 0)))
-    share = F.create_map(*(F.lit(x) for pair in counts.items() for x in (pair[0], sample / pair[1])))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    languages = sorted(counts)
+    chosen, languages = _drawn(labelled, text, lang, sample)
+    if not languages:
+        return Model([], {}, {}, np.zeros((0, 0)), np.zeros((0, 0)))
     frequent = (_terms(chosen, "text", "lang").groupBy("word", "term")
                 .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
                 .orderBy(F.desc("total"), "word", "term").limit(terms).collect())
@@ -81,10 +109,19 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     groups: dict[int, list[int]] = {0: list(words.values())}
     for gram, i in grams.items():
         groups.setdefault(len(gram), []).append(i)
+    seen = np.zeros(table.shape, bool)
     for rows in groups.values():
+        seen[rows] = table[rows] > RARE * table[rows].sum(0)
         part = table[rows] + 0.5
         table[rows] = np.log(part / part.sum(0))
-    return Model(languages, words, grams, table)
+    spelling = np.zeros_like(table)
+    for gram, i in grams.items():
+        if len(gram) <= 3:  # what a frequent n-gram starts with is at least as frequent, so it is known
+            likelihood = table[i] - (table[grams[gram[:-1]]] if len(gram) > 1 else 0)
+            spelling[i] = np.where(seen[i], np.clip(likelihood, UNSEEN, 0), UNSEEN)
+    for word, i in words.items():
+        spelling[i] = _spelling(word, grams, spelling)
+    return Model(languages, words, grams, table, spelling)
 
 
 class WordScores:
@@ -92,14 +129,14 @@ class WordScores:
 
     def __init__(self, model: Model):
         self.model, self.known = model, len(model.scores)
-        self.rows = np.zeros((self.known + CACHED_WORDS, len(model.languages)))
-        self.rows[:self.known] = model.scores
+        self.rows = np.zeros((self.known + CACHED_WORDS, 2 * len(model.languages)))
+        self.rows[:self.known] = np.hstack((model.scores, model.spelling))
         self.at = dict(model.words)
         self.next = self.known
 
     def of(self, words: list[str]) -> np.ndarray:
-        """Summed scores of the words for each language."""
-        total = np.zeros(len(self.model.languages))
+        """Summed scores of the words for each language, then those of their spelling."""
+        total = np.zeros(self.rows.shape[1])
         for i in range(0, len(words), CACHED_WORDS):
             part = words[i:i + CACHED_WORDS]
             unseen = [w for w in set(part) if w not in self.at]
@@ -107,7 +144,7 @@ class WordScores:
                 self.at, self.next = dict(self.model.words), self.known
                 unseen = [w for w in set(part) if w not in self.at]
             for word in unseen:
-                self.rows[self.next] = self.back_off(word)
+                self.rows[self.next] = np.append(self.back_off(word), _spelling(word, self.model.grams, self.model.spelling))
                 self.at[word] = self.next
                 self.next += 1
             total += self.rows[np.fromiter(map(self.at.__getitem__, part), np.int64, len(part))].sum(0)
@@ -127,42 +164,65 @@ class WordScores:
         return self.model.scores[found].mean(0) if found else np.zeros(len(self.model.languages))
 
 
-def identify(text: str | None, scores: WordScores) -> tuple[str, float]:
-    """The likeliest language and its share of belief; ``und`` if there is no letter to go by."""
+def judge(text: str | None, scores: WordScores) -> tuple[str, float, float]:
+    """The likeliest language, its share of belief, and the mean log-likelihood of the letters in it."""
     words = LETTERS.findall(text.lower()) if text else []
     if not words or not scores.model.languages:
-        return UNKNOWN, 0.0
-    total = scores.of(words)
+        return UNKNOWN, 0.0, UNSEEN
+    total, spelling = np.split(scores.of(words), 2)
     best = int(total.argmax())
-    return scores.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+    return (scores.model.languages[best], float(1 / np.exp(total - total[best]).sum()),
+            float(spelling[best] / sum(map(len, words))))
+
+
+def identify(text: str | None, scores: WordScores) -> tuple[str, float]:
+    """The likeliest language and its share of belief; ``und`` if there is no letter to go by."""
+    return judge(text, scores)[:2]
 
 
 def language_of(text: Column, model: Model) -> Column:
-    """``lang`` and ``score`` (0 to 1) of each whole text."""
+    """``lang``, ``score`` (0 to 1) and ``spelling`` (mean log-likelihood of a letter) of each whole text."""
     shared = None
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,spelling:double>")
     def predict(texts: pa.Array) -> pa.Array:
         nonlocal shared
         shared = shared or WordScores(model)
-        found = [identify(t.as_py(), shared) for t in texts]
+        found = [judge(t.as_py(), shared) for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-            names=["lang", "score"])
+            [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))],
+            names=["lang", "score", "spelling"])
 
     # Else a filter on the result would have every text read twice.
     return predict.asNondeterministic()(text)
 
 
+def usual_spelling(labelled: DataFrame, model: Model, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> dict[str, float]:
+    """The median ``spelling`` of documents in each language, those with another label left out."""
+    chosen, _ = _drawn(labelled, text, lang, sample)
+    found = chosen.select("lang", language_of(F.col("text"), model).alias("found")).where("lang = found.lang")
+    return {r["lang"]: r["usual"] for r in found.groupBy("lang").agg(F.median("found.spelling").alias("usual")).collect()}
+
+
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", least: float = LEAST_BELIEF) -> DataFrame:
-    """``docs`` whose language can be told, with the predicted one where ``lang`` is NULL.
+    """``docs`` whose language can be told, with the predicted one in ``lang``.
 
     The model is learnt from the rows of ``docs`` that have a language. Without
-    any, only texts that have no letter are dropped.
+    any, only texts that have no letter are dropped. A text spelt unlike the
+    held-back documents of its likeliest language is in none of them and is
+    dropped, too. A label stays where the text leaves the language open.
     """
-    model = fit(docs, text, lang)
+    held_back = F.pmod(F.xxhash64(text), F.lit(HELD_BACK)) == 0
+    model = fit(docs.where(~held_back), text, lang)
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
+    usual = usual_spelling(docs.where(held_back), model, text, lang, SAMPLE // HELD_BACK)
+    # A language without held-back documents has no limit.
+    limits = F.create_map(*(F.lit(x) for name in model.languages for x in (name, usual.get(name, -np.inf) - STRANGE)))
+    # The fewer letters, the further their mean may stray by chance.
+    chance = 1 / F.sqrt(F.greatest(F.length(text), F.lit(1)))
     found = docs.withColumn("_found", language_of(F.col(text), model))
-    return (found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least))
-            .withColumn(lang, F.coalesce(F.col(lang), F.col("_found.lang"))).drop("_found"))
+    sure = F.col(lang).isNull() | (F.col("_found.score") >= SURE)
+    return (found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least)
+                        & (F.col("_found.spelling") >= limits[F.col("_found.lang")] - chance))
+            .withColumn(lang, F.when(sure, F.col("_found.lang")).otherwise(F.col(lang))).drop("_found"))
