@@ -163,20 +163,20 @@ def _joined(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def node_of(doc_id: Column, text: Column) -> Column:
-    """The number that stands for a document: its id, or a negative one made from its text."""
-    return F.coalesce(doc_id.cast("long"), -F.pmod(F.xxhash64(text), F.lit(1 << 62)) - 1)
+    """The number that stands for a document: a hash of its id and text, as texts may share an id."""
+    return F.xxhash64(doc_id.cast("long"), text)
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``node`` and ``class_id`` of every row.
+    """``doc_id``, ``node``, ``class_id`` and ``first`` of every row.
 
-    ``node`` is the id again, or what stands for it; the class is the smallest
-    node of all texts linked to the row's by steps of at least 0.8 similarity.
+    A class is all texts linked by steps of at least 0.8 similarity, and named by
+    the smallest id among them. ``node`` stands for the row's id and text, and
+    ``first`` is the node of the document that names the class.
 
-    Equal texts share a class. A text that is NULL or has no word is like no
-    other; so is a row without an id, unless its text is a copy, and its class
-    is then a negative number made from the text. Rows that share an id count
-    as one document.
+    Equal texts share a class; different ones that share an id do not, unless
+    they are near copies. A text that is NULL or has no word is like no other. A
+    class without any id is named by a negative number made from a text.
     """
     own = node_of(F.col("doc_id"), F.col("text"))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -210,17 +210,23 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
               .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node"))
     more = (blocks.join(sets, "node").groupBy("band", "i", "j").applyInPandas(_joined, "node long, leader long"))
     classes = components(links.union(more))
-    return (signed.join(classes, "node", "left")
-            .select("doc_id", "node", F.coalesce("component", "node").alias("class_id")))
+    linked = stored(signed.select("doc_id", "node").distinct().join(classes, "node"), "linked")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
+    firsts = linked.groupBy("component").agg(F.min(order).alias("least")).withColumnRenamed("component", "of")
+    named = join_dimension(linked, stored(firsts, "firsts"), "component", "of").select("node", "least")
+    least = F.coalesce("least", order)
+    return (signed.join(named, "node", "left")
+            .select("doc_id", "node", F.coalesce(least["doc_id"], -F.pmod(least["node"], F.lit(1 << 62)) - 1).alias("class_id"),
+                    least["node"].alias("first")))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near copies, the one with the smallest id."""
     classes = stored(near_copies(docs, doc_id, text), "classes")
-    others = classes.where("node <> class_id").select("node").distinct()
+    others = classes.where("node <> first").select("node").distinct()
     numbered = docs.withColumn("_node", node_of(F.col(doc_id), F.col(text)))
     first = join_dimension(numbered, others, "_node", "node", "left_anti")
-    # Rows that share an id are rare, and only they are shuffled.
+    # Rows that share both id and text are rare, and only they are shuffled.
     repeated = classes.groupBy("node").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("node")
     once = join_dimension(first, repeated, "_node", "node", "left_anti")
     one_of_many = join_dimension(first, repeated, "_node", "node", "left_semi").dropDuplicates(["_node"])
