@@ -2,59 +2,91 @@
 
 A text is a tree: sections (ended by an empty line) of paragraphs (lines). The
 hash of a node covers the hashes of its children, so equal roots mean equal
-texts and a differing section is found without its text. Below each section
-the fingerprint also carries a short mark for every phrase of up to eight
-words, which tells how much of two differing branches is the same.
+texts, and the branches that differ are found without the texts. Each paragraph
+also carries a short mark for every phrase, which tells how much of two differing
+branches is the same. Phrases end at words chosen by their own hash, about every
+eighth, so they are the same again soon after an inserted or deleted word.
 
-A fingerprint reads ``root section:marks section:marks ...`` in hexadecimal.
+A fingerprint reads ``root section/paragraph:marks/paragraph:marks section/...``
+in hexadecimal.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PHRASE = re.compile(r"(?:\S+\s*){1,8}|\s+")
+from rollcall.llm.words import mix, word_bounds, word_hashes
+
+PHRASE = 8  # words on average
 MARK = 8  # hexadecimal digits of a phrase's mark
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hash(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
+def _marks(text: bytes) -> list[str]:
+    """The marks of each line's phrases."""
+    data = np.frombuffer(text, np.uint8)
+    breaks = np.flatnonzero(data == 10)
+    starts, ends = word_bounds(data)
+    if not len(starts):
+        return [""] * (len(breaks) + 1)
+    words, lines = word_hashes(data, starts, ends), np.searchsorted(breaks, starts)
+    last = words % np.uint64(PHRASE) == 0
+    last[:-1] |= lines[1:] != lines[:-1]
+    first = np.flatnonzero(np.append(True, last[:-1]))
+    place = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
+    phrases = np.add.reduceat(mix(words + _PLACE * place.astype(np.uint64)), first)
+    digits = (phrases >> np.uint64(32)).astype(">u4").tobytes().hex()
+    at = np.searchsorted(lines[first], np.arange(len(breaks) + 2)) * MARK
+    return [digits[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
+
+
 def fingerprint(text: str) -> str:
     """The fingerprint of one text; the empty text has one, too."""
-    sections, hashes, marks = [], [], []
-    for paragraph in text.split("\n"):
-        hashes.append(_hash(paragraph.encode("utf-8", "surrogatepass")))
-        marks += [f"{zlib.crc32(p.rstrip().encode('utf-8', 'surrogatepass')):08x}" for p in PHRASE.findall(paragraph)]
+    data = text.encode("utf-8", "surrogatepass")
+    sections, hashes, leaves = [], [], []
+
+    def close() -> None:
+        sections.append((_hash(b"".join(hashes)), "/".join(leaves)))
+        hashes.clear()
+        leaves.clear()
+
+    for paragraph, marks in zip(data.split(b"\n"), _marks(data)):
+        hashes.append(_hash(paragraph))
+        leaves.append(f"{hashes[-1].hex()[:16]}:{marks}")
         if not paragraph:
-            sections.append((_hash(b"".join(hashes)), "".join(marks)))
-            hashes, marks = [], []
+            close()
     if hashes:
-        sections.append((_hash(b"".join(hashes)), "".join(marks)))
+        close()
     root = _hash(b"".join(h for h, _ in sections))
-    return " ".join([root.hex(), *(f"{h.hex()[:16]}:{m}" for h, m in sections)])
+    return " ".join([root.hex(), *(f"{h.hex()[:16]}/{below}" for h, below in sections)])
+
+
+def _leaves(print_: str) -> list[str]:
+    return [leaf for section in print_.split(" ")[1:] for leaf in section.split("/")[1:]]
 
 
 def likeness(a: str, b: str) -> float:
     """Share of phrases that two texts have in common, from their fingerprints.
 
     1 if the roots are equal, else what is in both over what is in the longer,
-    and below 1. Sections with equal hashes count without a look at their marks.
+    and below 1. Paragraphs with equal hashes count without a look at their marks.
     """
     if a.split(" ", 1)[0] == b.split(" ", 1)[0]:
         return 1.0
-    left, right = Counter(a.split(" ")[1:]), Counter(b.split(" ")[1:])
-    marks = lambda sections: sum(n * ((len(s) - 17) // MARK) for s, n in sections.items())
+    left, right = Counter(_leaves(a)), Counter(_leaves(b))
+    marks = lambda leaves: sum(n * ((len(s) - 17) // MARK) for s, n in leaves.items())
     longest = max(marks(left), marks(right))
     same = left & right
     shared = marks(same)
@@ -64,6 +96,29 @@ def likeness(a: str, b: str) -> float:
     return min(shared / longest, 0.999) if longest else 0.0
 
 
+def _unequal(a: list[str], b: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    return (at for kind, *at in SequenceMatcher(None, a, b, autojunk=False).get_opcodes() if kind != "equal")
+
+
+def differences(a: str, b: str) -> list[tuple[range, range]]:
+    """The paragraphs (by number, from 0) in which two texts differ, from their fingerprints.
+
+    Each pair has what stands in the first text and what stands there in the
+    second; one of them is empty where paragraphs were only added or removed.
+    Only sections with different hashes are looked into.
+    """
+    if a.split(" ", 1)[0] == b.split(" ", 1)[0]:
+        return []
+    left, right = ([s.split("/") for s in x.split(" ")[1:]] for x in (a, b))
+    before = [np.cumsum([0, *(len(s) - 1 for s in side)]).tolist() for side in (left, right)]
+    found = []
+    for i, j, k, m in _unequal([s[0] for s in left], [s[0] for s in right]):
+        below = [[leaf for s in part for leaf in s[1:]] for part in (left[i:j], right[k:m])]
+        found += [(range(before[0][i] + p, before[0][i] + q), range(before[1][k] + v, before[1][k] + w))
+                  for p, q, v, w in _unequal(*below)]
+    return found
+
+
 def splice(text: str, following: str) -> str:
     """The text with its last third replaced by as much of the start of another."""
     third = len(text) // 3
