@@ -4,8 +4,9 @@ A logistic regression over sparse word and word-pair counts tells licence
 families from one another and from everything else. It is trained on the
 standard notices below, whole and shortened at either end, against sentences
 that only sound like them and a bounded sample of the collection's own
-paragraphs. A paragraph stays unknown below a probability that no such text
-reached in samples held back from training. What is left is compared with the
+paragraphs. It judges every paragraph, by the words and pairs that these notices
+and sentences have. A paragraph stays unknown below a probability that hardly any
+such text reached in samples held back from training. What is left is compared with the
 family's notices word pair by word pair, which confirms it or not.
 
 Everything runs on DataFrame operations.
@@ -13,17 +14,19 @@ Everything runs on DataFrame operations.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 SAMPLE = 500  # documents whose first paragraphs are samples of unknown text
-FEATURES = 1 << 13
+HELD_BACK_SHARE = 0.99  # of held-back unknown texts that stay below the limit
+HIGHEST_LIMIT = 0.9
 CONFIRMED = 0.6  # share of a paragraph's word pairs that the family's notices must hold
 
 # The usual short notices of each licence family.
@@ -68,6 +71,20 @@ NOTICES = {
         "Copyright. All rights reserved. No part of this publication may be reproduced without permission.",
     ),
 }
+# What short notices call each licence.
+NAMES = {
+    "apache": ("the Apache License 2.0", "Apache-2.0"),
+    "bsd": ("the BSD License", "the BSD 3-Clause License"),
+    "cc-by": ("CC BY 4.0", "CC-BY 4.0", "Creative Commons Attribution 4.0"),
+    "cc-by-nc": ("CC BY-NC 4.0", "CC-BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "cc-by-sa": ("CC BY-SA 4.0", "CC-BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "gpl": ("the GNU GPL, version 3", "the GPL v3", "GPLv3", "the GNU General Public License"),
+    "mit": ("the MIT License", "MIT terms"),
+    "mpl": ("the MPL 2.0", "the Mozilla Public License 2.0"),
+}
+NOTICES = {family: (*notices, *(f"{verb} under {name}." for name in NAMES.get(family, ())
+                                for verb in ("Licensed", "Released", "Distributed", "Published", "Available")))
+           for family, notices in NOTICES.items()}
 # Sentences with the same words that grant or reserve nothing.
 NEAR_MISSES = (
     "He lost his driving license on the way to work.",
@@ -83,8 +100,10 @@ NEAR_MISSES = (
     "Students at MIT released the results on Monday.",
     "The software may be bought by any person with a license plate.",
 )
-# Every notice has one of these; a paragraph without them can only be unknown.
-HINTS = ("licen", "rights", "copyright", "permission", "permitted")
+# Paragraphs with one of these may be notices, so they are no samples of unknown text.
+DOUBTFUL = (r"(?i)licen[cs]|copyright|rights|permission|permitted|creative commons|cc[ -]by"
+            r"|\b(?:gnu|[al]?gpl\w*|mpl|bsd|apache|mozilla)\b|(?-i:\bMIT\b)")
+WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
 
 
 @dataclass
@@ -94,8 +113,13 @@ class Model:
     least: float  # probability from which a family counts
 
 
-def has_hint(text: Column) -> Column:
-    return F.coalesce(text.rlike("(?i)" + "|".join(HINTS)), F.lit(False))
+def vocabulary() -> list[str]:
+    """All words and word pairs of the notices and near misses."""
+    terms = set()
+    for sentence in (*(n for notices in NOTICES.values() for n in notices), *NEAR_MISSES):
+        words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", sentence.lower())
+        terms.update(words, map(" ".join, zip(words, words[1:])))
+    return sorted(terms)
 
 
 def word_pairs(words: Column) -> Column:
@@ -103,12 +127,12 @@ def word_pairs(words: Column) -> Column:
 
 
 def with_features(paragraphs: DataFrame) -> DataFrame:
-    """``paragraph`` with ``pairs`` and the hashed counts of words and pairs."""
-    words = F.regexp_extract_all(F.lower("paragraph"), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"))
+    """``paragraph`` with ``pairs`` and which words and pairs of the vocabulary it has."""
+    words = F.regexp_extract_all(F.lower("paragraph"), F.lit(f"({WORD})"))
     split = paragraphs.withColumn("words", words).withColumn(
         "pairs", F.when(F.size("words") > 1, word_pairs(F.col("words"))).otherwise(F.array().cast("array<string>")))
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashed.transform(split.withColumn("terms", F.concat("words", "pairs"))).drop("terms", "words")
+    known = CountVectorizerModel.from_vocabulary(vocabulary(), inputCol="terms", outputCol="features").setBinary(True)
+    return known.transform(split.withColumn("terms", F.concat("words", "pairs"))).drop("terms", "words")
 
 
 def labelled_samples(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
@@ -125,8 +149,8 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample: int = SAMPLE)
     share = min(1.0, 4 * sample / max(docs.count(), 1))
     own = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
            .where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("hash"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)))
-           .where(~has_hint(F.col("text")))
            .select("hash", F.substring_index("text", "\n", 1).alias("paragraph")).distinct()
+           .where(~F.col("paragraph").rlike(DOUBTFUL))
            .orderBy("hash", "paragraph").limit(sample)
            .select("paragraph", F.lit(UNKNOWN).alias("family"), (F.pmod("hash", F.lit(3)) == 2).alias("held_back")))
     return docs.sparkSession.createDataFrame(rows, "paragraph string, family string, held_back boolean").union(own)
@@ -140,9 +164,10 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
     classifier = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=25).fit(
         samples.where("NOT held_back"))
     strongest = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
-    reached = classifier.transform(samples.where("held_back AND label = 0")).agg(F.max(strongest)).first()[0]
+    reached = classifier.transform(samples.where("held_back AND label = 0")).agg(
+        F.percentile(strongest, F.lit(HELD_BACK_SHARE))).first()[0]
     samples.unpersist()
-    return Model(families, classifier, max(0.5, (reached or 0.0) + 0.01))
+    return Model(families, classifier, min(HIGHEST_LIMIT, max(0.5, (reached or 0.0) + 0.01)))
 
 
 def find_licenses(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,9 +176,9 @@ def find_licenses(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: s
 
     Documents without a notice, NULL and empty texts have no row.
     """
-    lines = (docs.where(has_hint(F.col(text))).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")))
+    lines = (docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")))
              .select("doc_id", F.col("pos").alias("paragraph_no"), F.col("col").alias("paragraph"))
-             .where(has_hint(F.col("paragraph"))))
+             .where("paragraph <> ''"))
     scored = model.classifier.transform(with_features(lines))
     # As a table of one row, else the filter below would classify every paragraph several times.
     scored = scored.select("doc_id", "paragraph_no", "paragraph", "pairs", F.inline(F.array(F.struct(
