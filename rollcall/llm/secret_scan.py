@@ -28,7 +28,7 @@ ASSIGN = re.compile(
     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 MIN_RATIO = 0.8
 
 # Characters are counted in 65 classes: those of encoded secrets, and the rest.
