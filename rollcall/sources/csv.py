@@ -8,10 +8,13 @@ line by line in parallel with no shuffle.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.csvline import ATTENDANCE_FIELDS, ATTENDANCE_SCHEMA, parse_fields, without_cr
+from rollcall.operators.join import join_dimension
 
 
 def read_csv_declared(spark: SparkSession, path, schema: str = ATTENDANCE_SCHEMA, **options) -> DataFrame:
@@ -77,3 +80,34 @@ def parse_declared(lines: DataFrame, keep=("path", "line_no", "modified_at")) ->
     """
     parsed = data_lines(lines).select(*keep, parse_fields(F.col("text")).alias("_r"))
     return parsed.select(*keep, *[F.col("_r")[c].alias(c) for c in ATTENDANCE_FIELDS])
+
+
+def _column_names(header: str) -> list[str]:
+    """Lower-case names of a header's fields; one that is empty or repeated gets its position."""
+    names: list[str] = []
+    for i, name in enumerate(next(csv.reader([header]), [])):
+        name = name.strip().lower() or "_c"
+        names.append(f"{name}{i}" if name == "_c" or name in names else name)
+    return names
+
+
+def fields_by_header(lines: DataFrame) -> DataFrame | None:
+    """The data of landed lines as text, with a column for every name in any file's header.
+
+    Each file's fields go by its own header; a name it lacks is NULL. None if no
+    header has a name.
+    """
+    heads = lines.where("line_no = 1").select(F.col("path").alias("_file"), without_cr(F.col("line")).alias("header"))
+    headers = {r["header"]: _column_names(r["header"]) for r in heads.select("header").distinct().collect()}
+    names = list(dict.fromkeys(name for found in headers.values() for name in found))
+    if not names:
+        return None
+    places = lines.sparkSession.createDataFrame(
+        [(header, [found.index(n) + 1 if n in found else None for n in names]) for header, found in headers.items()],
+        "header string, places array<int>")
+    width = max(map(len, headers.values()))
+    fields = parse_fields(F.col("text"), ", ".join(f"f{i} string" for i in range(width)))
+    parsed = data_lines(lines).select("path", fields.alias("_r")).select(
+        "path", F.array(*(F.col("_r")[f"f{i}"] for i in range(width))).alias("_f"))
+    joined = join_dimension(parsed, heads.join(F.broadcast(places), "header").drop("header"), "path", "_file", "inner")
+    return joined.select(*(F.get("_f", F.get("places", F.lit(i)) - 1).alias(n) for i, n in enumerate(names)))

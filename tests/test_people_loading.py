@@ -10,6 +10,7 @@ import pytest
 
 from rollcall.config import fresh_dir, local_path
 from rollcall.plans import people
+from rollcall.sources.csv import data_lines
 from rollcall.sources.rows import from_rows
 from rollcall.sources import excel, jdbc, remote
 from tests import brute
@@ -217,3 +218,10 @@ def test_rows_to_database_rerun_appends_again(spark, sf0001):
     once = people.rows_to_database(spark, sf0001, url).count()
     twice = people.rows_to_database(spark, sf0001, url).count()
     assert twice == 2 * once == 2 * len(brute.table(sf0001, "roster"))
+
+
+def test_inferred_scan_holds_landed_and_remote_rows(spark, sf0001):
+    found = people.read_csv_inferred(spark, sf0001)
+    landed = data_lines(spark.read.parquet(f"{sf0001}/attendance_files.parquet")).count()
+    assert found.count() == landed + people.read_csv_urls(spark, sf0001).count()
+    assert {"name", "age", "emp_id"} <= {c.lower() for c in found.columns}
