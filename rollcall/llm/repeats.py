@@ -1,14 +1,13 @@
 """Passages of ``WINDOW`` or more words that stand anywhere else in a collection.
 
-The texts are parsed against one another in the manner of relative Lempel-Ziv.
-Every text is cut into reference blocks at places that its own words choose, so
-that equal passages are cut alike, and all blocks are indexed by their hash. A
-text's factors are the longest rows of blocks that the index holds elsewhere.
-What a factor's border block shares with other texts is shorter than the block,
-so borders are checked window by window against the blocks with the same seed.
+Every text is cut into blocks at places that its own words choose, so that equal
+passages are cut alike, and all blocks are counted by their hash. A block that
+occurs twice is repeated as a whole. Where a passage starts or ends, it shares
+only a part of a block with other texts, so blocks that differ around the same
+seed are compared window by window.
 The covered words are exactly those of all windows that occur twice.
 
-Only hashes are moved to find the factors. A seed, block or window that very
+Only hashes are moved to find the blocks. A seed, block or window that very
 many texts share is counted before it is shuffled, never gathered.
 """
 
@@ -97,7 +96,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     shared = stored(blocks.join(seeds, "seed"), "shared")
     index = stored(shared.groupBy("seed", "block")
                    .agg(F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("at").alias("at")), "index")
-    factors = shared.join(index.where("n > 1").select("block"), "block").select("key", "at")
+    whole = shared.join(index.where("n > 1").select("block"), "block").select("key", "at")
 
     # Blocks that differ around the same seed may still share windows.
     differing = index.groupBy("seed").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1").select("seed")
@@ -108,7 +107,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
                      .mapInArrow(_open_windows, "key long, place long, window long, often long"), "windows")
     repeated = windows.groupBy("window").agg(F.sum("often").alias("n")).where("n > 1").select("window")
     single = windows.where("often = 1").join(repeated, "window").select("key", (F.shiftleft("place", 8) + 1).alias("at"))
-    return factors.union(single).distinct().groupBy("key").agg(_listed(F.col("at")).alias("runs"))
+    return whole.union(single).distinct().groupBy("key").agg(_listed(F.col("at")).alias("runs"))
 
 
 def kept_words(text: str, runs: bytes | None) -> tuple[int, int, str]:
