@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import load_table
-from rollcall.llm import bpe, language, licenses, merkle, mixing, near_copies, pii, repeats, secret_scan, vectors
+from rollcall.llm import bpe, collocations, language, licenses, lines, merkle, mixing, near_copies, pii, repeats, secret_scan, vectors
 from rollcall.llm.batches import in_small_batches
 from rollcall.llm.spans import base_spans, count_kind, of_kind, spans_sha256, spans_text
 
@@ -101,3 +101,14 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words outside passages that occur elsewhere, as counts and a checksum."""
     kept = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that ten or more documents share, as counts and a checksum."""
+    kept = lines.drop_common_lines(documents(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cohesive phrases of each language."""
+    return collocations.collocations(documents(spark, tables_dir))
