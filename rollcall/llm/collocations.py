@@ -92,8 +92,8 @@ def _count_longer(codes: DataFrame, trie: Broadcast, length: int, digits: int, l
     of all their words but the last and but the first, and how often they occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32).astype(np.int64)
+        for part in (part for batch in batches for part in batch.column(0)):
+            words = np.frombuffer(part.as_py(), np.int32).astype(np.int64)
             states = tries.walk(trie.value, words, length - 1, digits)
             both = (states[:-1] > 0) & (states[1:] > 0)
             pairs, counts = np.unique(states[:-1][both] << 32 | states[1:][both], return_counts=True)
