@@ -89,6 +89,11 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return F.pmod(end - start, F.lit(DAY_SECONDS))
 
 
+def moment(day: Column, seconds: Column) -> Column:
+    """The timestamp (without time zone) so many seconds after the start of ``day``."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def month_text(day: Column) -> Column:
     """The day's month as yyyy-MM."""
     return F.date_format(day, "yyyy-MM")

@@ -47,6 +47,17 @@ def parse_fields(text, schema: str = ATTENDANCE_SCHEMA) -> Column:
     return F.from_csv(_col(text), schema, {"mode": "PERMISSIVE", "escape": '"'})
 
 
+# A field after a comma: quoted, with doubled quotes inside, or up to the next comma.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+
+
+def fields(text) -> Column:
+    """All fields of a line as an array of text, by the rules of ``parse_fields`` but for any number of them."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(_FIELD), F.lit(1))
+    quoted = lambda x: F.replace(F.regexp_replace(x, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda x: F.nullif(F.when(x.startswith('"'), quoted(x)).otherwise(x), F.lit("")))
+
+
 def header_names(text) -> Column:
     """The comma-separated names of a header line, trimmed and lower-cased."""
     return F.transform(F.split(_col(text), ",", -1), lambda x: F.lower(F.trim(x)))

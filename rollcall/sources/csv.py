@@ -20,10 +20,11 @@ from rollcall.operators.join import join_dimension
 def read_csv_declared(spark: SparkSession, path, schema: str = ATTENDANCE_SCHEMA, **options) -> DataFrame:
     """Scan CSV files with a header under a declared schema.
 
-    Fields bind by position, whatever the header says. Empty fields are NULL,
+    Fields bind by position, whatever the header says. A doubled quote in a quoted
+    field stands for one. Empty fields are NULL,
     short rows are padded with NULL, long rows are cut, blank lines are skipped.
     """
-    return spark.read.csv(path, schema=schema, header=True, **options)
+    return spark.read.csv(path, schema=schema, header=True, **{"escape": '"', **options})
 
 
 def read_csv_inferred(spark: SparkSession, path, **options) -> DataFrame:
@@ -35,6 +36,12 @@ def read_csv_inferred(spark: SparkSession, path, **options) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, **options)
 
 
+def with_inferred_types(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` of text written to ``folder`` once and scanned with types taken from the data."""
+    rows.write.csv(folder, header=True, escape='"')
+    return read_csv_inferred(rows.sparkSession, folder, escape='"')
+
+
 def read_landed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A folder of CSV files as a landed-lines table.
 

@@ -69,15 +69,15 @@ def test_fetch_urls_over_file_urls_and_stage(spark, tmp_path):
     (tmp_path / "a" / "people.csv").write_text("Name,Age\r\nAnn,031\r\n")
     (tmp_path / "b" / "people.csv").write_text("name,age\nBo,40\n\nCy,n/a")
     urls = [f"file://{tmp_path}/a/people.csv", f"file://{tmp_path}/b/people.csv", f"file://{tmp_path}/missing.csv"]
-    responses = remote.fetch_urls(spark.createDataFrame([(u,) for u in urls], "url string")).cache()
-    assert responses.where("status = 0").count() == 1
     staging = fresh_dir(spark, "staging")
-    remote.stage_bodies(responses.withColumn("content_type", responses.content_type), staging)
-    got = sorted(tuple(r) for r in remote.read_staged(spark, staging, "name string, age string")
-                 .select("name", "age").collect())
+    fetched = remote.fetch_urls(spark.createDataFrame([(u,) for u in urls], "url string"))
+    responses = remote.stage(fetched, staging)
+    assert responses.where("status = 0").count() == 1
+    texts = remote.with_text(responses.where(remote.loadable(responses)))
+    got = sorted(tuple(r) for r in remote.rows_by_position(texts, ("name", "age")).select("name", "age").collect())
     assert got == [("Ann", "031"), ("Bo", "40"), ("Cy", "n/a")]
     with pytest.raises(Exception):
-        remote.stage_bodies(responses, staging)
+        remote.stage(fetched, staging)
 
 
 def test_read_csv_urls_matches_bodies(spark, sf001):
@@ -207,9 +207,9 @@ def test_folder_and_url_conveniences(spark, tmp_path):
     (tmp_path / "p.csv").write_text("Name,Age\nBo,40\n")
     urls = spark.createDataFrame([(f"file://{tmp_path}/p.csv",), (f"file://{tmp_path}/none.csv",)], "url string")
     rows, failed = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"))
-    assert [(r.Name, r.Age) for r in rows.collect()] == [("Bo", 40)]
+    assert [(r.name, r.age) for r in rows.collect()] == [("Bo", 40)]
     assert failed.count() == 1
-    typed, _ = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"), "name string, age string")
+    typed, _ = remote.read_csv_urls(spark, urls, fresh_dir(spark, "staging"), ["name", "age"])
     assert [(r.name, r.age) for r in typed.collect()] == [("Bo", "40")]
 
 

@@ -29,8 +29,9 @@ plain_row = st.lists(st.one_of(st.none(), plain), min_size=8, max_size=8)
 def test_csv_written_by_spark_reads_back(spark, rows):
     schema = ", ".join(f"{c} string" for c in FIELDS)
     out = fresh_dir(spark, "csv_round_trip")
-    # Spark's CSV writer trims values unless told not to; the reader never trims.
-    (spark.createDataFrame(rows, schema).write.option("header", True)
+    # Spark's CSV writer trims values and escapes quotes by a backslash unless told not
+    # to; the reader never trims and takes doubled quotes.
+    (spark.createDataFrame(rows, schema).write.option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     back = read_csv_declared(spark, out).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, rows), key=repr)
