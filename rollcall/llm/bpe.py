@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +31,51 @@ OVERLAP = 1_024
 BOUNDARY = "[0-9A-Za-z\u00C0-\u167F\u3001-\uD7FF][ \n]"
 
 
-class Ranks(dict[bytes, int]):
-    """Tokens and their ranks; what coding needs is made once in each Python worker."""
+# White space of the split pattern. It can't match much longer runs than this, so they are coded apart.
+SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{100000,}}")
 
-    @cached_property
-    def encoder(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self, special_tokens={})
 
-    @cached_property
-    def tokens(self) -> list[bytes]:
-        """The token of each rank."""
-        table = [b""] * (max(self.values()) + 1)
-        for token, rank in self.items():
-            table[rank] = token
-        return table
-
-
-def read_ranks(path: str) -> Ranks:
+def read_ranks(path: str) -> dict[bytes, int]:
     """A ``.tiktoken`` file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
-        return Ranks((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, lines))
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
-    """The vocabulary for every executor; it has a fixed size of about 50,000 tokens."""
-    return spark.sparkContext.broadcast(read_ranks(path))
+    """The vocabulary for every executor; it has a fixed size of about 50,000 tokens.
+
+    What coding needs is added to the shared dictionary once in each Python worker.
+    """
+    return spark.sparkContext.broadcast({"ranks": read_ranks(path)})
+
+
+def _encoder(shared: dict) -> tiktoken.Encoding:
+    if "encoder" not in shared:
+        shared["encoder"] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared["ranks"], special_tokens={})
+    return shared["encoder"]
+
+
+def _tokens(shared: dict) -> list[bytes]:
+    """The token of each rank."""
+    if "tokens" not in shared:
+        table = [b""] * (max(shared["ranks"].values()) + 1)
+        for token, rank in shared["ranks"].items():
+            table[rank] = token
+        shared["tokens"] = table
+    return shared["tokens"]
+
+
+def text_ids(text: str, encoder: tiktoken.Encoding) -> list[int]:
+    """Token ids of a text. A run of white space is one pre-token up to its last character,
+    which belongs to what follows it."""
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[start:run.start()])
+        ids += encoder._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + encoder.encode_ordinary(text[start:])
 
 
 def own_part(window: str, first: bool, last: bool, chunk: int = CHUNK, overlap: int = OVERLAP) -> str:
@@ -74,10 +93,10 @@ def encoded(window: Column, first: Column, last: Column, ranks: Broadcast,
 
     @F.arrow_udf("binary")
     def encode(windows: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        tokens, out = ranks.value.encoder, []
+        encoder, out = _encoder(ranks.value), []
         for text, is_first, is_last in zip(windows, firsts.to_pylist(), lasts.to_pylist()):
             part = own_part(text.as_py(), is_first, is_last, chunk, overlap)
-            out.append(np.array(tokens.encode_ordinary(part), "<u4").tobytes())
+            out.append(np.array(text_ids(part, encoder), "<u4").tobytes())
         return pa.array(out, pa.binary())
 
     return encode(window, first, last)
@@ -88,7 +107,7 @@ def decoded(token_ids: Column, ranks: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = ranks.value.tokens
+        tokens = _tokens(ranks.value)
         return pa.array([None if not x.is_valid else
                          b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist()))
                          for x in ids], pa.binary())

@@ -70,7 +70,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language.fit(docs.where(~held_out))
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                        language.language_of(F.col("text"), model).alias("found"))
+                        language.language_of(F.col("text"), model, spelling=False).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 

@@ -127,15 +127,16 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
 class WordScores:
     """Scores of every word by a model; what unseen words gave is kept for a while."""
 
-    def __init__(self, model: Model):
-        self.model, self.known = model, len(model.scores)
-        self.rows = np.zeros((self.known + CACHED_WORDS, 2 * len(model.languages)))
-        self.rows[:self.known] = np.hstack((model.scores, model.spelling))
+    def __init__(self, model: Model, spelling: bool = True):
+        self.model, self.known, self.spelling = model, len(model.scores), spelling
+        table = np.hstack((model.scores, model.spelling)) if spelling else model.scores
+        self.rows = np.zeros((self.known + CACHED_WORDS, table.shape[1]))
+        self.rows[:self.known] = table
         self.at = dict(model.words)
         self.next = self.known
 
     def of(self, words: list[str]) -> np.ndarray:
-        """Summed scores of the words for each language, then those of their spelling."""
+        """Summed scores of the words for each language, then, if wanted, those of their spelling."""
         total = np.zeros(self.rows.shape[1])
         for i in range(0, len(words), CACHED_WORDS):
             part = words[i:i + CACHED_WORDS]
@@ -144,7 +145,8 @@ class WordScores:
                 self.at, self.next = dict(self.model.words), self.known
                 unseen = [w for w in set(part) if w not in self.at]
             for word in unseen:
-                self.rows[self.next] = np.append(self.back_off(word), _spelling(word, self.model.grams, self.model.spelling))
+                row = self.back_off(word)
+                self.rows[self.next] = np.append(row, _spelling(word, self.model.grams, self.model.spelling)) if self.spelling else row
                 self.at[word] = self.next
                 self.next += 1
             total += self.rows[np.fromiter(map(self.at.__getitem__, part), np.int64, len(part))].sum(0)
@@ -164,15 +166,17 @@ class WordScores:
         return self.model.scores[found].mean(0) if found else np.zeros(len(self.model.languages))
 
 
-def judge(text: str | None, scores: WordScores) -> tuple[str, float, float]:
-    """The likeliest language, its share of belief, and the mean log-likelihood of the letters in it."""
+def judge(text: str | None, scores: WordScores) -> tuple[str, float, float | None]:
+    """The likeliest language, its share of belief, and the mean log-likelihood of the letters in it, if wanted."""
     words = LETTERS.findall(text.lower()) if text else []
-    if not words or not scores.model.languages:
+    # The pattern also finds number signs such as ½.
+    if not any(c.isalpha() for word in words for c in word) or not scores.model.languages:
         return UNKNOWN, 0.0, UNSEEN
-    total, spelling = np.split(scores.of(words), 2)
+    found, languages = scores.of(words), len(scores.model.languages)
+    total = found[:languages]
     best = int(total.argmax())
     return (scores.model.languages[best], float(1 / np.exp(total - total[best]).sum()),
-            float(spelling[best] / sum(map(len, words))))
+            float(found[languages + best] / sum(map(len, words))) if scores.spelling else None)
 
 
 def identify(text: str | None, scores: WordScores) -> tuple[str, float]:
@@ -180,14 +184,14 @@ def identify(text: str | None, scores: WordScores) -> tuple[str, float]:
     return judge(text, scores)[:2]
 
 
-def language_of(text: Column, model: Model) -> Column:
-    """``lang``, ``score`` (0 to 1) and ``spelling`` (mean log-likelihood of a letter) of each whole text."""
+def language_of(text: Column, model: Model, spelling: bool = True) -> Column:
+    """``lang``, ``score`` (0 to 1) and, if wanted, ``spelling`` (mean log-likelihood of a letter) of each whole text."""
     shared = None
 
     @F.arrow_udf("struct<lang:string,score:double,spelling:double>")
     def predict(texts: pa.Array) -> pa.Array:
         nonlocal shared
-        shared = shared or WordScores(model)
+        shared = shared or WordScores(model, spelling)
         found = [judge(t.as_py(), shared) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))],

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.config import stored
+from rollcall.llm.batches import set_aside
 from rollcall.operators.join import join_dimension
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -125,7 +126,9 @@ def _misfit(free: Column, size: Column, rank: Column) -> Column:
     return F.shiftleft(F.abs(F.round(free).cast("long") - size), 20) + F.pmod(F.xxhash64(rank), F.lit(1 << 20))
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``copies_in_mix`` says, with the same columns."""
-    counted = copies_in_mix(docs, **options).where("copies > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``copies_in_mix`` says, with the same columns, whatever their names."""
+    plain, names = set_aside(docs, doc_id, text, source)
+    counted = copies_in_mix(plain, doc_id=doc_id, text=text, source=source, **options).where("copies > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        *(F.col(now).alias(name) for name, now in names.items()))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import stored
+from rollcall.llm.batches import set_aside
 from rollcall.llm.words import hashed_words, mix, run_hashes
 from rollcall.operators.join import join_dimension
 
@@ -129,8 +130,10 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     What is left is joined by single spaces. All occurrences go, the first one,
     too. A NULL text counts as empty. Texts are told apart by 64-bit hashes.
+    Columns named ``n_words`` or ``n_removed`` are replaced.
     """
-    whole = docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64(text))
+    plain, names = set_aside(docs, text)
+    whole = plain.withColumn(text, F.coalesce(F.col(text), F.lit(""))).withColumn("_key", F.xxhash64(text))
     runs = stored(repeated_runs(whole.select(F.col("_key").alias("key"), F.col(text).alias("text"))), "runs")
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
@@ -140,5 +143,6 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                                           names=["n_words", "n_removed", "kept"])
 
     joined = join_dimension(whole, runs, "_key", "key").withColumn("_kept", keep(F.col(text), F.col("runs")))
-    return joined.withColumns({text: F.col("_kept.kept"), "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}).drop(
-        "_kept", "_key", "runs")
+    columns = {**{name: F.col(now) for name, now in names.items()}, text: F.col("_kept.kept"),
+               "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}
+    return joined.select(*(value.alias(name) for name, value in columns.items()))
