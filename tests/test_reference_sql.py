@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from rollcall.plans import attendance, files, numbers, people, presence, reporting, roster
+from rollcall.plans import attendance, feeds, files, numbers, people, presence, reporting, roster
 from tests.conftest import data_dir, duckdb_rows, rows_of
 
 
 def _pairs():
-    for module in (roster, attendance, files, people, numbers, presence, reporting):
+    for module in (roster, attendance, files, people, numbers, presence, reporting, feeds):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = getattr(module, name[:-4].lower(), None)
