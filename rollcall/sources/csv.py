@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.csvline import ATTENDANCE_FIELDS, ATTENDANCE_SCHEMA, parse_fields, without_cr
@@ -45,21 +45,33 @@ def with_inferred_types(rows: DataFrame, folder: str) -> DataFrame:
 def read_landed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A folder of CSV files as a landed-lines table.
 
-    Each file is read whole by one task (``wholetext``) and split into numbered
-    lines; ``modified_at`` is the file's modification time. ``root``, when
-    given, is removed from the front of each file path.
+    Large files are read in splits by several tasks. Lines are numbered within their split,
+    and each split goes on where the ones before it in its file end, so the numbers are
+    those of the whole file. ``modified_at`` is the file's modification time. ``root``, when
+    given, is removed from the front of each file path. An empty file has no line.
     """
-    # format("text").load(): DataFrameReader.text() would reset wholetext to false.
-    files = (spark.read.format("text").option("wholetext", "true")
-             .option("recursiveFileLookup", "true").load(folder))
-    return lines_of_files(files, root)
+    # Only a line feed ends a line; a carriage return before it stays.
+    files = (spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(folder))
+    lines = files.select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"), F.col("value").alias("line"))
+    # One row for each split. The scan deals the same splits to the same tasks both times.
+    splits = lines.groupBy("split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("split.file_path").orderBy("split.file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+    starts = splits.select(F.col("split").alias("own"), (before + 1 - F.col("first")).alias("shift"))
+    numbered = join_dimension(lines, starts, "split", "own", "inner")
+    return numbered.select(_below_root(F.col("split.file_path"), root).alias("path"), (F.col("row") + F.col("shift")).alias("line_no"),
+                           "modified_at", "line")
+
+
+def _below_root(path: Column, root: str | None) -> Column:
+    return path if root is None else F.regexp_replace(path, "^(file:)?(//)?" + _regex_escape(root.rstrip("/")), "")
 
 
 def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
     """Split whole-file rows (``value`` plus the file metadata) into lines."""
-    path = F.col("_metadata.file_path")
-    if root is not None:
-        path = F.regexp_replace(path, "^(file:)?(//)?" + _regex_escape(root.rstrip("/")), "")
+    path = _below_root(F.col("_metadata.file_path"), root)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     numbered = files.select(
         path.alias("path"),

@@ -168,3 +168,29 @@ def test_curated_attendance_history(spark, sf001):
     got = sorted((tuple(normalize(v) for v in r) for r in files.curated_attendance_history(spark, sf001).collect()),
                  key=repr)
     assert got == expected
+
+
+def test_a_large_file_is_read_in_splits_with_the_same_lines(spark, tmp_path):
+    from rollcall.sources.csv import read_landed_files
+    header = "emp_id,att_date,actual_intime,actual_outtime,regular_intime,regular_outtime,location,attendance"
+    # Made-up rows; employees repeat, so that the latest line of each has to win.
+    bodies = {"a.csv": [header] + [f"{i % 50},2025-01-02,09:{i % 60:02},,,,site {i},present\r" if i % 7 else "" for i in range(3000)],
+              "b.csv": [header, "7,2025-01-02,,,,,b,absent"]}
+    for name, lines in bodies.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode())
+    whole = files.curated_updates(read_landed_files(spark, str(tmp_path), str(tmp_path)))
+    expected = {(r["path"], r["line_no"], r["employee"], r["location"]) for r in whole.collect()}
+    settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        split = read_landed_files(spark, str(tmp_path), str(tmp_path))
+        assert split.rdd.getNumPartitions() > 10
+        assert sorted((r["path"], r["line_no"], r["line"]) for r in split.collect()) == sorted(
+            (f"/{name}", i, line) for name, lines in bodies.items() for i, line in enumerate(lines, 1))
+        found = files.curated_updates(split)
+        assert {(r["path"], r["line_no"], r["employee"], r["location"]) for r in found.collect()} == expected
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
