@@ -2,10 +2,11 @@
 hexadecimal strings, and other strings that look random.
 
 The first three kinds are patterns. The fourth compares two character Markov
-models, one of random strings and one of ordinary text: a string is reported
-when the mean log-likelihood ratio of its transitions reaches ``MIN_RATIO``.
-Both models are counted over whole collections whose strings the patterns have
-labelled; a small uniform prior keeps them defined for an empty collection.
+models, one of random strings and one of ordinary identifiers: a string is
+reported when the mean log-likelihood ratio of its transitions reaches
+``MIN_RATIO``. Both are counted over whole collections. Values that the patterns
+recognise are the samples of random strings. Those of identifiers are the other
+words, as they stand and joined in the styles in which programs name things.
 
 A NULL or empty text holds nothing.
 """
@@ -36,8 +37,10 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 SIZE = len(SYMBOLS) + 1
 CLASS_OF = np.full(256, SIZE - 1, np.int64)
 CLASS_OF[np.frombuffer(SYMBOLS.encode(), np.uint8)] = np.arange(SIZE - 1)
-# Counts added to each character's row, spread evenly; random strings are close to even.
-PRIOR, RANDOM_PRIOR = 20.0, 500.0
+# The part of each model that is spread evenly over all characters. Random strings are
+# close to even, but most samples of them are hexadecimal.
+EVEN, RANDOM_EVEN = 0.05, 0.8
+NAME_PART = re.compile(r"[A-Za-z]{2,}")
 
 
 def known_spans(text: str) -> list[Span]:
@@ -50,6 +53,12 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def identifiers(text: str) -> str:
+    """The words of a text joined as in ``someName``, ``SOME_NAME`` and ``some/name``."""
+    parts = NAME_PART.findall(text)
+    return "\n".join(("".join(map(str.capitalize, parts)), "_".join(parts).upper(), "/".join(parts).lower()))
+
+
 def transitions(text: str) -> np.ndarray:
     """The index of each pair of neighbouring characters in a table of all pairs."""
     classes = CLASS_OF[np.frombuffer(text.encode(), np.uint8)]
@@ -58,33 +67,35 @@ def transitions(text: str) -> np.ndarray:
 
 def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, from the two tables of counts."""
-    def log_table(counts: np.ndarray, prior: float) -> np.ndarray:
-        table = counts.reshape(SIZE, SIZE) + prior / SIZE
-        return np.log(table / table.sum(1, keepdims=True))
+    def log_table(counts: np.ndarray, even: float) -> np.ndarray:
+        table = counts.reshape(SIZE, SIZE) + 1 / SIZE  # defined without any sample, too
+        return np.log((1 - even) * table / table.sum(1, keepdims=True) + even / SIZE)
 
-    return (log_table(random, RANDOM_PRIOR) - log_table(ordinary, PRIOR)).ravel()
+    return (log_table(random, RANDOM_EVEN) - log_table(ordinary, EVEN)).ravel()
 
 
 def labelled_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Transitions counted over all texts: rows of ``random``, ``pair`` and ``n``.
 
-    Values that a pattern recognises are the samples of random strings, all
-    other characters those of ordinary text. Each task returns at most one row
-    per pair and label.
+    Values that a pattern recognises are the samples of random strings, the text
+    around them and the identifiers made of its words those of ordinary ones.
+    Each task returns at most one row per pair and label.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, random = np.zeros(SIZE * SIZE, np.int64), np.zeros(SIZE * SIZE, np.int64)
+        ordinary, random = np.zeros(SIZE * SIZE, np.int64), np.zeros(SIZE * SIZE, np.int64)
         for batch in batches:
             for value in batch.column(0):
                 if not value.is_valid or not (t := value.as_py()):
                     continue
-                both += np.bincount(transitions(t), minlength=SIZE * SIZE)
-                done = 0
+                around, done = [], 0
                 for _, start, end, _, _ in known_spans(t):
                     if start >= done:  # a value inside another counts once
                         random += np.bincount(transitions(t[start:end]), minlength=SIZE * SIZE)
+                        around.append(t[done:start])
                         done = end
-        for label, counts in ((True, random), (False, both - random)):
+                plain = "\n".join((*around, t[done:]))
+                ordinary += np.bincount(transitions(f"{plain}\n{identifiers(plain)}"), minlength=SIZE * SIZE)
+        for label, counts in ((True, random), (False, ordinary)):
             pairs = np.flatnonzero(counts)
             yield pa.record_batch([pa.array([label] * len(pairs), pa.bool_()), pa.array(pairs), pa.array(counts[pairs])],
                                   names=["random", "pair", "n"])
