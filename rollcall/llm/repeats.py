@@ -93,11 +93,13 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     ``start * 256 + count`` in 8 bytes each.
     """
     blocks = stored(texts.mapInArrow(_blocks, "key long, at long, seed long, block long"), "blocks")
-    seeds = blocks.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    shared = stored(blocks.join(seeds, "seed"), "shared")
+    # A passage that a third of all texts share puts as many blocks behind each of its seeds.
+    seeds = stored(blocks.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("seed").alias("own")), "seeds")
+    shared = stored(join_dimension(blocks, seeds, "seed", "own", "left_semi"), "shared")
     index = stored(shared.groupBy("seed", "block")
                    .agg(F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("at").alias("at")), "index")
-    whole = shared.join(index.where("n > 1").select("block"), "block").select("key", "at")
+    often = index.where("n > 1").select(F.col("block").alias("own"))
+    whole = join_dimension(shared, often, "block", "own", "left_semi").select("key", "at")
 
     # Blocks that differ around the same seed may still share windows.
     differing = index.groupBy("seed").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1").select("seed")
@@ -107,7 +109,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
                      .select("key", "text", "listed")
                      .mapInArrow(_open_windows, "key long, place long, window long, often long"), "windows")
     repeated = windows.groupBy("window").agg(F.sum("often").alias("n")).where("n > 1").select("window")
-    single = windows.where("often = 1").join(repeated, "window").select("key", (F.shiftleft("place", 8) + 1).alias("at"))
+    single = windows.where("often = 1").join(repeated, "window", "left_semi").select("key", (F.shiftleft("place", 8) + 1).alias("at"))
     return whole.union(single).distinct().groupBy("key").agg(_listed(F.col("at")).alias("runs"))
 
 
