@@ -4,8 +4,10 @@ Each source gets a share of all words by its weight, at most ``MOST`` times its
 own size. A document is expected in the mix as often as its source's target is
 larger than its size. The whole part of that number is certain. For the rest
 each document draws random odds, which are divided by its inclusion odds, and
-the lowest enter the mix until the source's target is reached. A preference
-raises or lowers a document's inclusion odds against the others of its source.
+the lowest enter the mix until the source's target is reached. Inclusion odds
+differ within a source: by default they grow with a document's length, so that
+full texts are likelier than scraps. The last words are filled with documents
+that fit into what is left.
 
 The cut is found by counting words in ranges of ranks, then in finer ranges
 inside the one that holds the cut. No source is ever sorted or gathered, and
@@ -34,6 +36,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.length(F.translate(marks, " \t\n\v\f\r", "")), F.lit(0)).cast("long")
 
 
+def fullness(size: Column) -> Column:
+    """Inclusion odds of a text by its words: 1 for an empty one, and 1 more for each doubling."""
+    return 1 + F.log2(1 + size)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST) -> DataFrame:
     """``key``, ``source_size`` and ``target`` of every source in ``key, source, size``.
 
@@ -79,7 +86,8 @@ def copies_in_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: f
                   text: str = "text", source: str = "source", preference: Column | None = None) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often each is in the mix.
 
-    ``preference`` (above 0) multiplies a document's inclusion odds. Texts that
+    ``preference`` (above 0) multiplies a document's inclusion odds; if it isn't
+    given, ``fullness`` of the text does. Texts that
     are NULL or hold no word have size 0, and the mix takes them like others.
     Rows alike in id, source and text are taken or left together. Column names
     that the result adds must not be in ``docs``.
@@ -87,8 +95,8 @@ def copies_in_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: f
     key = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     draw = F.pmod(F.xxhash64(doc_id, source, text), F.lit(1 << 52))
     drawn = lambda df: df.withColumns({
-        "_key": key, "_draw": (draw + 0.5) / float(1 << 52), "_odds": F.lit(1.0) if preference is None else preference,
-        "size": word_count(F.col(text))})
+        "_key": key, "_draw": (draw + 0.5) / float(1 << 52), "size": word_count(F.col(text))}
+    ).withColumn("_odds", fullness(F.col("size")) if preference is None else preference)
     sizes = stored(drawn(docs).select(F.col("_key").alias("key"), F.col(source).alias("source"), "size",
                                       F.col("_draw").alias("draw"), F.col("_odds").alias("odds")), "sizes")
     # One row for each source from here on.
@@ -100,16 +108,17 @@ def copies_in_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: f
     ranked = join_dimension(sizes.withColumnRenamed("key", "own"), targets, "own", "key").withColumnRenamed("own", "key")
     ranked = ranked.withColumn("rank", _rank(F.col("draw"), F.col("odds"), F.col("rate") - F.col("whole")))
     cuts = stored(_cuts(ranked), "cuts")
-    # The document at the cut may be long. The one above it whose size is nearest to what is free fills the gap.
+    # The document at the cut may be long. Of those from the cut on, one of each magnitude may fill the gap.
     over = join_dimension(ranked.withColumnRenamed("key", "own"), cuts, "own", "key", "inner").where("rank >= cut")
-    fill = over.groupBy("own").agg(F.min(_misfit(F.col("free"), F.col("size"), F.col("rank"))).alias("fill"))
+    offers = (over.where("size > 0 AND size < 2 * free").groupBy("own", F.floor(4 * F.log2("size")).alias("magnitude"))
+              .agg(F.min(F.struct("rank", "size")).alias("offer"), F.first("free").alias("free")))
+    fill = offers.groupBy("own").agg(_filling(F.collect_list(F.struct("offer.size", "offer.rank")), F.first("free")).alias("fill"))
     plan = stored(targets.join(cuts, "key", "left").join(fill.withColumnRenamed("own", "key"), "key", "left"), "plan")
 
     joined = join_dimension(drawn(docs), plan, "_key", "key")
     rank = _rank(F.col("_draw"), F.col("_odds"), F.col("rate") - F.col("whole"))
-    fits = F.shiftright(F.col("fill"), 20) < F.round(F.col("free"))
     extra = F.when(F.col("cut").isNull(), F.col("left") >= 0.5).otherwise(
-        (rank < F.col("cut")) | (fits & (_misfit(F.col("free"), F.col("size"), rank) == F.col("fill"))))
+        (rank < F.col("cut")) | F.coalesce(F.array_contains("fill", rank), F.lit(False)))
     return joined.select(*(joined[c] for c in docs.columns), "size", "source_size", "target",
                          (F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long")).alias("copies"))
 
@@ -121,9 +130,23 @@ def _rank(draw: Column, preference: Column, share: Column) -> Column:
     return F.floor(odds / (1 + odds) * float(1 << DIGIT * LEVELS)).cast("long")
 
 
-def _misfit(free: Column, size: Column, rank: Column) -> Column:
-    """How far a size is from the free words, with a hash of the rank to tell equals apart."""
-    return F.shiftleft(F.abs(F.round(free).cast("long") - size), 20) + F.pmod(F.xxhash64(rank), F.lit(1 << 20))
+def _filling(offers: Column, free: Column) -> Column:
+    """Ranks of the offers (at most four for each doubling of size) that fill the free words.
+
+    From the longest on, each is taken that still fits. One more is taken if the
+    words then come nearer to the target than without it.
+    """
+    def take(state: Column, offer: Column) -> Column:
+        fits = offer["size"] <= state["free"]
+        return F.struct(F.when(fits, state["free"] - offer["size"]).otherwise(state["free"]).alias("free"),
+                        F.when(fits, F.array_append(state["taken"], offer["rank"])).otherwise(state["taken"]).alias("taken"))
+
+    def finish(state: Column) -> Column:
+        others = F.filter(offers, lambda o: (o["size"] < 2 * state["free"]) & ~F.array_contains(state["taken"], o["rank"]))
+        return F.concat(state["taken"], F.transform(F.slice(F.array_sort(others), 1, 1), lambda o: o["rank"]))
+
+    start = F.struct(free.cast("double").alias("free"), F.array().cast("array<long>").alias("taken"))
+    return F.aggregate(F.reverse(F.array_sort(offers)), start, take, finish)
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
