@@ -10,7 +10,7 @@ import pytest
 
 from rollcall.config import fresh_dir, local_path
 from rollcall.plans import people
-from rollcall.sources.csv import data_lines
+from rollcall.sources.csv import data_lines, fields_by_header
 from rollcall.sources.rows import from_rows
 from rollcall.sources import excel, jdbc, remote
 from tests import brute
@@ -225,3 +225,15 @@ def test_inferred_scan_holds_landed_and_remote_rows(spark, sf0001):
     landed = data_lines(spark.read.parquet(f"{sf0001}/attendance_files.parquet")).count()
     assert found.count() == landed + people.read_csv_urls(spark, sf0001).count()
     assert {"name", "age", "emp_id"} <= {c.lower() for c in found.columns}
+
+
+def test_files_without_header_share_their_columns(spark):
+    # Files made up for the test; the last two start with data.
+    files = {"a": ["emp_id,att_date", "1,2025-01-01"], "b": ["ATT_DATE,EMP_ID", "2025-01-02,2"],
+             "c": ["3,2025-01-03", "4,2025-01-04"], "d": [",2025-01-05", "6,2025-01-06"]}
+    lines = spark.createDataFrame([(p, i + 1, x) for p, ls in files.items() for i, x in enumerate(ls)], "path string, line_no long, line string")
+    rows = fields_by_header(lines).select("emp_id", "att_date", "_c0", "_c1")
+    assert sorted(fields_by_header(lines).columns) == ["_c0", "_c1", "att_date", "emp_id"]
+    assert {tuple(r) for r in rows.collect()} == {
+        ("1", "2025-01-01", None, None), ("2", "2025-01-02", None, None),
+        (None, None, "4", "2025-01-04"), (None, None, "6", "2025-01-06")}
