@@ -7,11 +7,11 @@ The language with the highest sum over all words of a text wins.
 That sum only tells the known languages from one another. Whether a text is in
 any of them shows in how likely each of its letters is after the two before it:
 the mean over a text does not depend on its length, and is compared with that of
-documents held back from training.
+all documents labelled with its language.
 
-Frequencies are learnt from at most about ``SAMPLE`` labelled documents of each
-language, and the model holds the ``TERMS`` most frequent words and n-grams, so
-its size is bounded and it can be sent to every executor.
+Frequencies are learnt from all labelled documents. The model holds the ``TERMS``
+most frequent words and n-grams, so its size is bounded and it can be sent to
+every executor.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 1_000
+from rollcall.config import stored
+
 TERMS = 100_000
 LONGEST = 5  # characters of an n-gram
 CACHED_WORDS = 100_000
@@ -34,7 +35,6 @@ SURE = 0.9  # belief from which a prediction replaces a label
 UNSEEN = -8.0  # log-likelihood of a letter never or hardly seen after the two before it
 STRANGE = 2.0  # how far a text's mean log-likelihood may lie below its language's usual one
 RARE = 1e-4  # share of all n-grams of its length below which one counts as never seen, as a few wrong labels could bring it in
-HELD_BACK = 10  # one in so many labelled documents tells what is usual
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -62,24 +62,14 @@ def _grams(size: int) -> Column:
 
 def _terms(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """Words and n-grams with their counts in each language."""
-    words = (docs.select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))).alias("term"))
-             .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")))
+    words = stored(docs.select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))).alias("term"))
+                   .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     grams = (words.select("lang", "n", F.explode(F.concat(*map(_grams, range(1, LONGEST + 1)))).alias("term"))
              .groupBy("lang", "term").agg(F.sum("n").alias("n")))
     return words.select("lang", F.lit(True).alias("word"), "term", "n").unionByName(
         grams.select("lang", F.lit(False).alias("word"), "term", "n"))
 
 
-def _drawn(labelled: DataFrame, text: str, lang: str, sample: int) -> tuple[DataFrame, list[str]]:
-    """About ``sample`` documents of each language, by a hash of their text, and all languages."""
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row for each language
-    if not counts:
-        return known, []
-    share = F.create_map(*(F.lit(x) for pair in counts.items() for x in (pair[0], sample / pair[1])))
-    return known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000), sorted(counts)
-
-
 def _spelling(word: str, grams: dict[str, int], letters: np.ndarray) -> np.ndarray:
     """Summed log-likelihood of a word's letters in each language."""
     rows = [grams.get(word[max(0, end - 3):end]) for end in range(1, len(word) + 1)]
@@ -87,16 +77,13 @@ def _spelling(word: str, grams: dict[str, int], letters: np.ndarray) -> np.ndarr
     return letters[known].sum(0) + UNSEEN * (len(rows) - len(known))
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, terms: int = TERMS) -> Model:
-    """Learn from documents with a text and a language; others are passed over.
-
-    About ``sample`` documents of each language are read, chosen by a hash of
-    their text, so the same table always gives the same model.
-    """
-    chosen, languages = _drawn(labelled, text, lang, sample)
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", terms: int = TERMS) -> Model:
+    """Learn from all documents with a text and a language; others are passed over."""
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    languages = sorted(r[0] for r in known.select(lang).distinct().collect())
     if not languages:
         return Model([], {}, {}, np.zeros((0, 0)), np.zeros((0, 0)))
-    frequent = (_terms(chosen, "text", "lang").groupBy("word", "term")
+    frequent = (_terms(known, text, lang).groupBy("word", "term")
                 .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
                 .orderBy(F.desc("total"), "word", "term").limit(terms).collect())
     words: dict[str, int] = {}
@@ -201,31 +188,35 @@ def language_of(text: Column, model: Model, spelling: bool = True) -> Column:
     return predict.asNondeterministic()(text)
 
 
-def usual_spelling(labelled: DataFrame, model: Model, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> dict[str, float]:
-    """The median ``spelling`` of documents in each language, those with another label left out."""
-    chosen, _ = _drawn(labelled, text, lang, sample)
-    found = chosen.select("lang", language_of(F.col("text"), model).alias("found")).where("lang = found.lang")
-    return {r["lang"]: r["usual"] for r in found.groupBy("lang").agg(F.median("found.spelling").alias("usual")).collect()}
+def usual_spelling(found: DataFrame, lang: str = "lang") -> dict[str, float]:
+    """The median ``spelling`` of all documents in each language, those with another label left out.
+
+    ``found`` holds the result of ``language_of`` in ``_found``.
+    """
+    # Rounded, so that a median has few different values to keep.
+    spelling = F.median(F.round("_found.spelling", 3)).alias("usual")
+    return {r["lang"]: r["usual"] for r in found.where(F.col(lang) == F.col("_found.lang"))
+            .groupBy(F.col("_found.lang").alias("lang")).agg(spelling).collect()}
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", least: float = LEAST_BELIEF) -> DataFrame:
     """``docs`` whose language can be told, with the predicted one in ``lang``.
 
-    The model is learnt from the rows of ``docs`` that have a language. Without
+    The model is learnt from all rows of ``docs`` that have a language. Without
     any, only texts that have no letter are dropped. A text spelt unlike the
-    held-back documents of its likeliest language is in none of them and is
+    documents of its likeliest language is in none of them and is
     dropped, too. A label stays where the text leaves the language open.
     """
-    held_back = F.pmod(F.xxhash64(text), F.lit(HELD_BACK)) == 0
-    model = fit(docs.where(~held_back), text, lang)
+    model = fit(docs, text, lang)
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    usual = usual_spelling(docs.where(held_back), model, text, lang, SAMPLE // HELD_BACK)
-    # A language without held-back documents has no limit.
+    # Written once, as the limits come from all predictions.
+    found = stored(docs.withColumn("_found", language_of(F.col(text), model)), "languages")
+    usual = usual_spelling(found, lang)
+    # A language that no document is found to be in has no limit.
     limits = F.create_map(*(F.lit(x) for name in model.languages for x in (name, usual.get(name, -np.inf) - STRANGE)))
     # The fewer letters, the further their mean may stray by chance.
     chance = 1 / F.sqrt(F.greatest(F.length(text), F.lit(1)))
-    found = docs.withColumn("_found", language_of(F.col(text), model))
     sure = F.col(lang).isNull() | (F.col("_found.score") >= SURE)
     return (found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least)
                         & (F.col("_found.spelling") >= limits[F.col("_found.lang")] - chance))
