@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import load_table
 from rollcall.functions.attendance import DAY_SECONDS, moment, normalized
+from rollcall.operators.parts import in_parts
 from rollcall.plans.oracle import normalized_cte
 
 LEAST_REST_SECONDS = 11 * 3600
@@ -26,17 +27,17 @@ def stays(attendance: DataFrame) -> DataFrame:
     return rows.select("employee", "day", "site", F.col("t_in").alias("start"), end.alias("end"))
 
 
-def merged(intervals: DataFrame, keys: list[str]) -> DataFrame:
+def merged(intervals: DataFrame, keys: list[str], rows: int) -> DataFrame:
     """The intervals (``start``, ``end``) of each key that overlap or touch, joined into one.
 
-    Returns the keys, ``start``, ``end`` and ``pairs``, the number of different intervals in it.
+    ``rows`` is about how many intervals there are. Returns the keys, ``start``, ``end`` and ``pairs``, the number of different intervals in it.
     """
     # Of intervals that start together only the longest matters.
-    starts = (intervals.select(*keys, "start", "end").distinct()
+    starts = (in_parts(intervals.select(*keys, "start", "end"), [*keys, "start"], rows).distinct()
               .groupBy(*keys, "start").agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("pairs")))
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = starts.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    opened = in_parts(starts, keys, rows).withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     numbered = opened.withColumn("number", F.sum("opens").over(in_order))
     return numbered.groupBy(*keys, "number").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("pairs").alias("pairs")).drop("number")
@@ -45,7 +46,8 @@ def merged(intervals: DataFrame, keys: list[str]) -> DataFrame:
 def attendance_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee and day, the sessions that overlapping or touching punch pairs form,
     whatever their sites, so that repeated rows and a shared badge count no time twice."""
-    sessions = merged(stays(load_table(spark, tables_dir, "attendance")), ["employee", "day"])
+    attendance = load_table(spark, tables_dir, "attendance")
+    sessions = merged(stays(attendance), ["employee", "day"], attendance.count())
     number = F.row_number().over(Window.partitionBy("employee", "day").orderBy("start"))
     return sessions.select("employee", "day", number.alias("session"), moment(F.col("day"), F.col("start")).alias("started"),
                            moment(F.col("day"), F.col("end")).alias("ended"), "pairs")
@@ -92,14 +94,16 @@ WHERE epoch(w.b) - epoch(p.f) < 39600
 def site_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and calendar day, the largest number of different employees on site at one
     moment, and the first moment with it. A stay past midnight counts on both days."""
-    rows = stays(load_table(spark, tables_dir, "attendance")).where(F.col("end") > F.col("start")).distinct()
+    attendance = load_table(spark, tables_dir, "attendance")
+    records = attendance.count()
+    rows = stays(attendance).where(F.col("end") > F.col("start"))
     today = F.struct(F.col("day").alias("calendar_day"), "start", F.least("end", F.lit(DAY_SECONDS)).alias("end"))
     tomorrow = F.when(F.col("end") > DAY_SECONDS, F.struct(
         F.date_add("day", 1).alias("calendar_day"), F.lit(0).alias("start"), (F.col("end") - DAY_SECONDS).alias("end")))
     parts = (rows.select("site", "employee", F.explode(F.array(today, tomorrow)).alias("part"))
              .where("part IS NOT NULL").select("site", "employee", "part.*"))
     # Each employee counts once at a time; then arrivals and departures of all are summed up second by second.
-    present = merged(parts, ["site", "calendar_day", "employee"])
+    present = merged(parts, ["site", "calendar_day", "employee"], records)
     events = present.select("site", "calendar_day", F.explode(F.array(
         F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
         F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("event"))
