@@ -106,8 +106,10 @@ def site_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = merged(parts, ["site", "calendar_day", "employee"], records)
     events = present.select("site", "calendar_day", F.explode(F.array(
         F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
-        F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("event"))
-    changes = events.groupBy("site", "calendar_day", F.col("event.second").alias("second")).agg(F.sum("event.change").alias("change"))
+        F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("event")).select("site", "calendar_day", "event.*")
+    moments = ["site", "calendar_day", "second"]
+    changes = in_parts(in_parts(events, moments, 2 * records).groupBy(*moments).agg(F.sum("change").alias("change")),
+                       ["site", "calendar_day"], 2 * records)
     there = F.sum("change").over(Window.partitionBy("site", "calendar_day").orderBy("second"))
     peaks = changes.withColumn("there", there).groupBy("site", "calendar_day").agg(
         F.max(F.struct("there", (-F.col("second")).alias("before"))).alias("peak"))
