@@ -38,7 +38,7 @@ def _norm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _distinct_where(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
     """Distinct raw rows satisfying ``keep(normalised)``, normalised again."""
     n = _norm(spark, tables_dir)
-    return A.normalized(n.where(keep(n)).select(*RAW).distinct())
+    return A.normalized(dedup.distinct_rows(n.where(keep(n)).select(*RAW), attendance(spark, tables_dir).count()))
 
 
 def _stored(n, *cols) -> Column:
@@ -205,7 +205,8 @@ EARLY_DEPARTURES_SQL = (
 def missing_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records with a usable punch-in and no usable punch-out."""
     n = _norm(spark, tables_dir)
-    return n.where(_stored(n, "actual_intime") & n["t_in"].isNotNull() & n["t_out"].isNull()).select(*RAW).distinct()
+    missing = n.where(_stored(n, "actual_intime") & n["t_in"].isNotNull() & n["t_out"].isNull())
+    return dedup.distinct_rows(missing.select(*RAW), attendance(spark, tables_dir).count())
 
 
 MISSING_PUNCHES_SQL = (
