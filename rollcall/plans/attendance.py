@@ -21,7 +21,7 @@ from rollcall.operators import aggregate, dedup
 from rollcall.operators.join import join_dimension
 from rollcall.operators.runs import day_runs
 from rollcall.plans.oracle import RAW_COLUMNS, elapsed_sql, normalized_cte, wrapped_sql
-from rollcall.sources.text import read_text_by, write_text_by
+from rollcall.sources.text import read_text_by, with_open_folders, write_text_by
 
 RAW = list(A.ATTENDANCE_COLUMNS)
 
@@ -353,7 +353,7 @@ def attendance_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     tagged = join_dimension(n, ids, "employee", "id", "left")
     result = tagged.select(*RAW, _quarantine_reason(tagged, tagged["_known"]).alias("reason"))
     result = result.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    result.write.partitionBy("outcome").parquet(out_dir)
+    with_open_folders(result).write.partitionBy("outcome").parquet(out_dir)
     back = spark.read.schema(result.schema).parquet(out_dir)
     return back.select(*RAW, "reason")
 
