@@ -70,6 +70,14 @@ def _terms(docs: DataFrame, text: str, lang: str) -> DataFrame:
         grams.select("lang", F.lit(False).alias("word"), "term", "n"))
 
 
+def _frequent(found: DataFrame, languages: list[str], terms: int) -> DataFrame:
+    """The ``terms`` most frequent words and n-grams, in one partition, with a count for each language."""
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+    top = (found.groupBy("word", "term").agg(F.sum("n").alias("total"), by_lang.alias("by_lang"))
+           .orderBy(F.desc("total"), "word", "term").limit(terms))
+    return top.select("word", "term", F.array(*(F.coalesce(F.col("by_lang")[x], F.lit(0)) for x in languages)).alias("counts"))
+
+
 def _spelling(word: str, grams: dict[str, int], letters: np.ndarray) -> np.ndarray:
     """Summed log-likelihood of a word's letters in each language."""
     rows = [grams.get(word[max(0, end - 3):end]) for end in range(1, len(word) + 1)]
@@ -83,15 +91,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", terms: int
     languages = sorted(r[0] for r in known.select(lang).distinct().collect())
     if not languages:
         return Model([], {}, {}, np.zeros((0, 0)), np.zeros((0, 0)))
-    frequent = (_terms(known, text, lang).groupBy("word", "term")
-                .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-                .orderBy(F.desc("total"), "word", "term").limit(terms).collect())
+    # As an Arrow table: rows collected from a sorted and limited table would reach the driver
+    # from each partition, as many as the limit from every one.
+    frequent = _frequent(_terms(known, text, lang), languages, terms).toArrow()
     words: dict[str, int] = {}
     grams: dict[str, int] = {}
-    table = np.zeros((len(frequent), len(languages)))
-    for i, row in enumerate(frequent):
-        (words if row["word"] else grams)[row["term"]] = i
-        table[i] = [row["by_lang"].get(x, 0) for x in languages]
+    for i, (word, term) in enumerate(zip(frequent["word"].to_pylist(), frequent["term"].to_pylist())):
+        (words if word else grams)[term] = i
+    table = np.array(frequent["counts"].combine_chunks().flatten(), float).reshape(-1, len(languages))
     # Add-half smoothing within words and within n-grams of one length.
     groups: dict[int, list[int]] = {0: list(words.values())}
     for gram, i in grams.items():
