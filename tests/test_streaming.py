@@ -67,3 +67,15 @@ def test_stream_merge_matches_batch_merge(spark):
     assert rows_of(files.read_curated(spark, table)) == rows_of(files.read_curated(spark, once))
     winner = {r.employee: r.path for r in files.read_curated(spark, table).collect()}
     assert winner == {7: "/feed/b.csv", 8: "/feed/a_resend.csv"}
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i}.csv").write_text(f"{HEADER}\n{i},2025-01-02,,,,,Dock,absent\n")
+    out = fresh_dir(spark, "export")
+    query = landing.export_lines(landing.landed_lines_stream(spark, str(tmp_path)), out, fresh_dir(spark, "checkpoint"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+    assert landing.read_exported(spark, out).count() == 60
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 3 * spark.sparkContext.defaultParallelism
