@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from rollcall.config import fresh_dir, local_path
 from rollcall.plans import files
 from rollcall.sources.csv import read_landed_files
@@ -79,3 +81,29 @@ def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
     assert landing.read_exported(spark, out).count() == 60
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_uncompressed_files_give_the_same_lines(spark):
+    root = fresh_dir(spark, "landing")
+    _land(root, FILES)
+    with open(os.path.join(local_path(root), "feed/latin.csv"), "wb") as fh:  # made up: not valid UTF-8
+        fh.write(HEADER.encode() + b"\n7,2025-01-02,,,,,Caf\xe9,present")
+
+    def landed(**options):
+        found = []
+        lines = landing.landed_lines_stream(spark, root, root=root, **options).withColumn("line", F.hex("line"))
+        (lines.writeStream.foreachBatch(lambda batch, _: found.extend(rows_of(batch)))
+            .option("checkpointLocation", fresh_dir(spark, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+        return found
+
+    assert len(landed()) == 10
+    assert landed(uncompressed=True) == landed()
+
+
+def test_daily_counts_parse_each_line_once(spark):
+    lines = spark.createDataFrame([("a", 2, "7,2025-01-02,,,,,Dock,present"), ("a", 3, "7,n/a,,,,,Dock,present")],
+                                  "path string, line_no long, line string").withColumn(
+        "modified_at", F.lit("2025-01-03 00:00:00").cast("timestamp_ntz"))
+    counts = landing.daily_counts_by_lateness(lines)
+    assert rows_of(counts) == [("2025-01-02", "dock", 1, 0)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
