@@ -12,6 +12,8 @@ from rollcall.plans.oracle import DAY_SQL, EMPLOYEE_SQL
 
 KEYS = ("employee", "day")
 COMPARED = tuple(c for c in ATTENDANCE_COLUMNS if c not in ("emp_id", "att_date"))
+# A capital letter, as lower-cased fields hold none: different records never give the same text.
+BETWEEN_FIELDS = "X"
 
 
 def records(attendance: DataFrame) -> DataFrame:
@@ -22,6 +24,13 @@ def records(attendance: DataFrame) -> DataFrame:
         "employee IS NOT NULL AND day IS NOT NULL")
 
 
+def in_one_text(records: DataFrame) -> DataFrame:
+    """``employee``, ``day`` and ``record``, the other columns of ``records`` as one text:
+    shuffled and compared, it takes less room than a column for each."""
+    fields = (F.coalesce(c, F.lit("")) for c in COMPARED)
+    return records.select(*KEYS, F.concat_ws(BETWEEN_FIELDS, *fields).alias("record"))
+
+
 def compare_records(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = KEYS, names: tuple[str, str] = ("left", "right")) -> DataFrame:
     """For every key with a record on one side only: ``only_<left>``, ``only_<right>`` and ``in_both``,
     the number of different records found there.
@@ -45,7 +54,8 @@ def attendance_feed_reconciliation(spark: SparkSession, tables_dir: str, rejecte
     left out and listed in ``rejected_dir``.
     """
     landed = read_csv_by_header(spark, tables_dir, rejected_dir)
-    return compare_records(records(landed), records(load_table(spark, tables_dir, "attendance")), names=("files", "table"))
+    table = load_table(spark, tables_dir, "attendance")
+    return compare_records(in_one_text(records(landed)), in_one_text(records(table)), names=("files", "table"))
 
 
 _PLAIN_SQL = ", ".join(
