@@ -16,6 +16,7 @@ from rollcall.operators.parts import in_parts
 from rollcall.plans.oracle import normalized_cte
 
 LEAST_REST_SECONDS = 11 * 3600
+QUARTER_SECONDS = 15 * 60
 
 
 def stays(attendance: DataFrame) -> DataFrame:
@@ -91,6 +92,26 @@ WHERE epoch(w.b) - epoch(p.f) < 39600
 """
 
 
+def busiest_moments(events: DataFrame, rows: int) -> DataFrame:
+    """``peak`` per site and calendar day: the largest running total of ``change`` as ``there``,
+    and the first ``second`` with it as ``before``, negated.
+
+    ``rows`` is about how many events there are. Each quarter of an hour is summed up on its
+    own, and only the totals and peaks of the quarters of a day are brought together.
+    """
+    day, quarter = ["site", "calendar_day"], ["site", "calendar_day", "quarter"]
+    quarter_number = F.floor(F.col("second") / QUARTER_SECONDS)
+    changes = (in_parts(events, [*day, quarter_number], rows).withColumn("quarter", quarter_number)
+               .groupBy(*quarter, "second").agg(F.sum("change").alias("change")))
+    there = F.sum("change").over(Window.partitionBy(*quarter).orderBy("second"))
+    quarters = changes.withColumn("there", there).groupBy(*quarter).agg(
+        F.sum("change").alias("change"), F.max(F.struct("there", (-F.col("second")).alias("before"))).alias("peak"))
+    earlier = Window.partitionBy(*day).orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    already = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peak = F.struct((already + F.col("peak.there")).alias("there"), "peak.before")
+    return in_parts(quarters, day, rows).select(*day, peak.alias("peak")).groupBy(*day).agg(F.max("peak").alias("peak"))
+
+
 def site_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and calendar day, the largest number of different employees on site at one
     moment, and the first moment with it. A stay past midnight counts on both days."""
@@ -102,17 +123,12 @@ def site_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_add("day", 1).alias("calendar_day"), F.lit(0).alias("start"), (F.col("end") - DAY_SECONDS).alias("end")))
     parts = (rows.select("site", "employee", F.explode(F.array(today, tomorrow)).alias("part"))
              .where("part IS NOT NULL").select("site", "employee", "part.*"))
-    # Each employee counts once at a time; then arrivals and departures of all are summed up second by second.
+    # Each employee counts once at a time; then arrivals and departures of all are summed up.
     present = merged(parts, ["site", "calendar_day", "employee"], records)
     events = present.select("site", "calendar_day", F.explode(F.array(
         F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
         F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("event")).select("site", "calendar_day", "event.*")
-    moments = ["site", "calendar_day", "second"]
-    changes = in_parts(in_parts(events, moments, 2 * records).groupBy(*moments).agg(F.sum("change").alias("change")),
-                       ["site", "calendar_day"], 2 * records)
-    there = F.sum("change").over(Window.partitionBy("site", "calendar_day").orderBy("second"))
-    peaks = changes.withColumn("there", there).groupBy("site", "calendar_day").agg(
-        F.max(F.struct("there", (-F.col("second")).alias("before"))).alias("peak"))
+    peaks = busiest_moments(events, 2 * records)
     return peaks.select("site", "calendar_day", F.col("peak.there").alias("peak"),
                         moment(F.col("calendar_day"), -F.col("peak.before")).alias("peak_at"))
 
