@@ -7,6 +7,7 @@ from __future__ import annotations
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.config import fresh_dir, local_path
 from rollcall.plans import people
@@ -43,6 +44,25 @@ def test_excel_decoding_cases(spark):
     ]
 
 
+def test_small_workbooks_share_a_task_and_large_ones_do_not(spark, monkeypatch):
+    books = {f"/w/{i:02}.xlsx": workbook([["Name", "Age"], *([f"P{n}", n] for n in range(i))]) for i in range(40)}
+    books["/w/empty.xlsx"] = workbook([])
+
+    def decoded(files):
+        rows = excel.decode_workbooks(files).select("path", "row_no", "cells", "header", F.spark_partition_id().alias("task")).collect()
+        return sorted((r.path, r.row_no, r.cells, r.header) for r in rows), len({r.task for r in rows})
+
+    files = _listing(spark, books)
+    monkeypatch.setattr(excel, "FRAME_ROWS", 7)
+    rows, tasks = decoded(files)
+    assert tasks <= spark.sparkContext.defaultParallelism
+    assert rows == sorted((f"/w/{i:02}.xlsx", n + 1, ["Name", "Age"] if n == 0 else [f"P{n - 1}", str(n - 1)], ["Name", "Age"])
+                          for i in range(40) for n in range(i + 1))
+    assert decoded(files.drop("length")) == (rows, tasks)
+    monkeypatch.setattr(excel, "TASK_BYTES", 100)
+    assert decoded(files) == (rows, 40)
+
+
 def test_workbook_ages_reject_booleans_and_fractions(spark):
     books = {"/w/a.xlsx": workbook([["Name", "Age"], ["Ann", 31], ["Cy", True], ["Ed", 31.5], ["Ty", "024"]])}
     decoded = excel.decode_workbooks(_listing(spark, books)).where("row_no > 1")
